@@ -38,10 +38,10 @@ def resolve_order(df: DataFrame, order: Sequence[str] = ORDER) -> tuple[str, ...
     return cols
 
 
-def label_spec(entity: str, order: Sequence[str], points: str = naming.POINTS,
+def label_spec(entity, order: Sequence[str], points: str = naming.POINTS,
                label: str = naming.LABEL) -> sequence.SequenceSpec:
     """Label = points of the entity's next row."""
-    return sequence.SequenceSpec(entity, tuple(order),
+    return sequence.SequenceSpec(sequence.entity_columns(entity), tuple(order),
                                  forward=((label, lambda w: F.lead(points, 1).over(w)),),
                                  lookahead=1)
 
@@ -62,11 +62,12 @@ def rolling_columns(df: DataFrame, windows: Sequence[int] = naming.ROLLING_WINDO
     return out
 
 
-def feature_spec(df: DataFrame, entity: str, order: Sequence[str], lags: bool = True,
+def feature_spec(df: DataFrame, entity, order: Sequence[str], lags: bool = True,
                  rolling: bool = True) -> sequence.SequenceSpec:
     cols = (lag_columns(df) if lags else []) + (rolling_columns(df) if rolling else [])
     lookback = max(naming.ROLLING_WINDOWS) if rolling else 1
-    return sequence.SequenceSpec(entity, tuple(order), backward=tuple(cols), lookback=lookback)
+    return sequence.SequenceSpec(sequence.entity_columns(entity), tuple(order),
+                                 backward=tuple(cols), lookback=lookback)
 
 
 def add_momentum(df: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def add_momentum(df: DataFrame) -> DataFrame:
     return df
 
 
-def add_next_game_label(df: DataFrame, entity: str | None = None, order: Sequence[str] = ORDER,
+def add_next_game_label(df: DataFrame, entity=None, order: Sequence[str] = ORDER,
                         hot_keys: Sequence | None = None, blocks: int | None = None) -> DataFrame:
     """Add ``next_week_ppr_points`` = ``ppr_points`` of the player's next row (null last)."""
     entity = entity or resolve_entity(df)
@@ -86,7 +87,7 @@ def add_next_game_label(df: DataFrame, entity: str | None = None, order: Sequenc
     return sequence.sequence_columns(df, label_spec(entity, order), hot_keys, blocks)
 
 
-def add_history_features(df: DataFrame, entity: str | None = None, order: Sequence[str] = ORDER,
+def add_history_features(df: DataFrame, entity=None, order: Sequence[str] = ORDER,
                          hot_keys: Sequence | None = None, blocks: int | None = None,
                          lags: bool = True, rolling: bool = True) -> DataFrame:
     """Add previous-game lags, trailing 3/5-game means and momentum."""
@@ -100,7 +101,7 @@ def gate_enabled(min_games: int | None) -> bool:
     return bool(min_games) and min_games > 0
 
 
-def min_games_gate(df: DataFrame, entity: str, min_games: int | None,
+def min_games_gate(df: DataFrame, entity, min_games: int | None,
                    season: str = "season") -> DataFrame:
     """Rows whose (player, season) group has at least ``min_games`` rows.
 
@@ -109,12 +110,16 @@ def min_games_gate(df: DataFrame, entity: str, min_games: int | None,
     """
     if not gate_enabled(min_games):
         return df
-    games = F.count(F.lit(1)).over(Window.partitionBy(entity, season))
-    return (df.filter(F.col(entity).isNotNull() & F.col(season).isNotNull())
+    cols = sequence.entity_columns(entity)
+    games = F.count(F.lit(1)).over(Window.partitionBy(*cols, season))
+    keys_present = F.col(season).isNotNull()
+    for c in cols:
+        keys_present = keys_present & F.col(c).isNotNull()
+    return (df.filter(keys_present)
             .withColumn("_games", games).filter(F.col("_games") >= min_games).drop("_games"))
 
 
-def min_games_gate_aggregated(df: DataFrame, entity: str, min_games: int | None,
+def min_games_gate_aggregated(df: DataFrame, entity, min_games: int | None,
                               season: str = "season") -> DataFrame:
     """The gate as a grouped count and a broadcast semi-join (for hot players' rows).
 
@@ -123,21 +128,21 @@ def min_games_gate_aggregated(df: DataFrame, entity: str, min_games: int | None,
     """
     if not gate_enabled(min_games):
         return df
-    kept = (df.groupBy(entity, season).count().filter(F.col("count") >= min_games)
-            .select(entity, season))
-    return df.join(F.broadcast(kept), [entity, season], "left_semi")
+    cols = [*sequence.entity_columns(entity), season]
+    kept = df.groupBy(*cols).count().filter(F.col("count") >= min_games).select(*cols)
+    return df.join(F.broadcast(kept), cols, "left_semi")
 
 
-def games_per_player_season(df: DataFrame, entity: str, min_games: int | None,
+def games_per_player_season(df: DataFrame, entity, min_games: int | None,
                             season: str = "season") -> DataFrame:
     """Labelled games per (player, season), keeping groups with at least ``min_games``."""
-    counts = df.groupBy(entity, season).agg(F.count(F.lit(1)).alias("games"))
+    counts = df.groupBy(*sequence.entity_columns(entity), season).agg(F.count(F.lit(1)).alias("games"))
     if gate_enabled(min_games):
         counts = counts.filter(F.col("games") >= min_games)
     return counts
 
 
-def _history_chain(df: DataFrame, entity: str, order: Sequence[str], min_games: int | None,
+def _history_chain(df: DataFrame, entity, order: Sequence[str], min_games: int | None,
                    blocks: int | None, hot: bool) -> DataFrame:
     if hot:
         labelled = labelled_rows(sequence.apply_split(df, label_spec(entity, order), blocks))
@@ -150,8 +155,8 @@ def _history_chain(df: DataFrame, entity: str, order: Sequence[str], min_games:
     return add_momentum(out)
 
 
-def labelled_history(df: DataFrame, entity: str | None = None, order: Sequence[str] = ORDER,
-                     min_games: int | None = None, hot_keys: Sequence | None = None,
+def labelled_history(df: DataFrame, entity=None, order: Sequence[str] = ORDER,
+                     min_games: int | None = None, hot_keys: Sequence[tuple] | None = None,
                      blocks: int | None = None) -> DataFrame:
     """Label, drop unlabelled rows, gate, then lags, trailing means and momentum.
 

@@ -17,7 +17,8 @@ unresolved-player id) would stall the stage. This module therefore splits the in
 The edge table has at most ``2 * halo * (blocks + hot entities)`` rows and the hot-entity
 list at most ``rows / hot_rows`` entries, so the broadcast and the collected key list
 have proven size bounds.
-``order`` must be unique within an entity (the panel uses season, week, stat_id).
+``order`` must be unique within an entity (the panel uses season, week, stat_id). An
+entity may span several columns, e.g. (position, player) for builds of every position.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ class SequenceSpec:
     ``forward`` columns only rows ``[0, lookahead]``.
     """
 
-    entity: str
+    entity: tuple[str, ...]
     order: tuple[str, ...]
     backward: tuple[WindowColumn, ...] = field(default_factory=tuple)
     forward: tuple[WindowColumn, ...] = field(default_factory=tuple)
@@ -47,7 +48,7 @@ class SequenceSpec:
     lookahead: int = 0
 
     def window(self, *extra_partition: str) -> WindowSpec:
-        return Window.partitionBy(self.entity, *extra_partition).orderBy(*self.order)
+        return Window.partitionBy(*self.entity, *extra_partition).orderBy(*self.order)
 
     def columns(self, w: WindowSpec, prefix: str = "") -> list[Column]:
         return [fn(w).alias(prefix + name) for name, fn in (*self.backward, *self.forward)]
@@ -58,7 +59,11 @@ def apply_plain(df: DataFrame, spec: SequenceSpec) -> DataFrame:
     return df.select("*", *spec.columns(spec.window()))
 
 
-def find_hot_keys(df: DataFrame, entity: str, hot_rows: int) -> list:
+def entity_columns(entity: str | Sequence[str]) -> tuple[str, ...]:
+    return (entity,) if isinstance(entity, str) else tuple(entity)
+
+
+def find_hot_keys(df: DataFrame, entity: str | Sequence[str], hot_rows: int) -> list[tuple]:
     """Entity values with more than ``hot_rows`` rows.
 
     Run it on the rawest input that carries the entity column: the scan reads that one
@@ -66,21 +71,32 @@ def find_hot_keys(df: DataFrame, entity: str, hot_rows: int) -> list:
     so the list stays small; a key that is hot in the raw input but not after later
     filters only takes the (still exact) split path.
     """
-    rows = df.groupBy(entity).count().filter(F.col("count") > hot_rows).select(entity).collect()
-    return [r[0] for r in rows]
-
-
-def _key_filter(entity: str, keys: Sequence) -> Column:
-    values = [k for k in keys if k is not None]
-    cond = F.col(entity).isin(values) if values else F.lit(False)
-    if any(k is None for k in keys):
-        cond = cond | F.col(entity).isNull()
+    cols = entity_columns(entity)
+    rows = df.groupBy(*cols).count().filter(F.col("count") > hot_rows).select(*cols).collect()
+    return [tuple(r) for r in rows]
+
+
+def _key_filter(entity: tuple[str, ...], keys: Sequence[tuple]) -> Column:
+    """Null-safe match of the entity columns against the listed key tuples."""
+    if len(entity) == 1:
+        values = [k[0] for k in keys if k[0] is not None]
+        cond = F.col(entity[0]).isin(values) if values else F.lit(False)
+        if any(k[0] is None for k in keys):
+            cond = cond | F.col(entity[0]).isNull()
+        return cond
+    cond = F.lit(False)
+    for key in keys:
+        term = F.lit(True)
+        for name, value in zip(entity, key):
+            term = term & F.col(name).eqNullSafe(F.lit(value))
+        cond = cond | term
     return cond
 
 
-def split_by_keys(df: DataFrame, entity: str, keys: Sequence) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(df: DataFrame, entity: str | Sequence[str], keys: Sequence[tuple]
+                  ) -> tuple[DataFrame, DataFrame]:
     """(rows of other entities, rows of the listed entities); a pushed-down filter."""
-    cond = _key_filter(entity, keys)
+    cond = _key_filter(entity_columns(entity), keys)
     return df.filter(~cond), df.filter(cond)
 
 
@@ -88,19 +104,19 @@ def apply_split(df: DataFrame, spec: SequenceSpec, blocks: int) -> DataFrame:
     """The window columns for rows of hot entities, computed in bounded blocks."""
     base = df.columns
     halo = max(spec.lookback, spec.lookahead, 1)
-    ranged = (df.repartitionByRange(blocks, spec.entity, *spec.order)
+    ranged = (df.repartitionByRange(blocks, *spec.entity, *spec.order)
               .withColumn("_blk", F.spark_partition_id()))
     wl = spec.window("_blk")
-    whole = Window.partitionBy(spec.entity, "_blk")
+    whole = Window.partitionBy(*spec.entity, "_blk")
     local = ranged.select("*", *spec.columns(wl),
                           F.row_number().over(wl).alias("_rk"),
                           F.count(F.lit(1)).over(whole).alias("_n"))
     # Every row a block edge needs lies in the first or last `halo` rows of some block.
     edge_rows = local.filter((F.col("_rk") <= halo) | (F.col("_n") - F.col("_rk") < halo))
     edge = edge_rows.select(*base, "_rk", "_n").select(
-        spec.entity, *spec.order, "_rk", "_n", *spec.columns(spec.window(), prefix="_e_"))
+        *spec.entity, *spec.order, "_rk", "_n", *spec.columns(spec.window(), prefix="_e_"))
     edge = edge.filter((F.col("_rk") <= spec.lookback) | (F.col("_n") - F.col("_rk") < spec.lookahead))
-    keys = [spec.entity, *spec.order]
+    keys = [*spec.entity, *spec.order]
     edge = edge.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                        *[c for c in edge.columns if c.startswith("_e_")])
     cond = None
@@ -118,7 +134,7 @@ def apply_split(df: DataFrame, spec: SequenceSpec, blocks: int) -> DataFrame:
     return patched.select(*base, *out)
 
 
-def sequence_columns(df: DataFrame, spec: SequenceSpec, hot_keys: Sequence | None = None,
+def sequence_columns(df: DataFrame, spec: SequenceSpec, hot_keys: Sequence[tuple] | None = None,
                      blocks: int | None = None) -> DataFrame:
     """Add the window columns of ``spec``; entities in ``hot_keys`` are split in blocks.
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from panelcast.functions import naming, scoring
@@ -128,6 +129,26 @@ def build_dataset(sources: Sources, position: str | None = "WR",
     return select_model_columns(df, picks), picks
 
 
+def build_all_positions(sources: Sources, min_games: int | None = DEFAULT_MIN_GAMES,
+                        hot_rows: int | None = DEFAULT_HOT_ROWS, blocks: int | None = None) -> DataFrame:
+    """The panel of every non-null position in one plan, ``position`` first.
+
+    Each position is its own build: windows and the gate partition by (position,
+    player), so labels and history never cross positions. Positions are compared as
+    stored ('WR', 'wr' and 'WR ' are separate builds).
+    """
+    df = prepare_lines(sources, position=None)
+    if "position" not in df.columns:
+        raise ValueError("stat lines need a position column to build every position")
+    df = df.filter(F.col("position").isNotNull())
+    key = naming.first_present(df.columns, naming.PLAYER_KEYS)
+    hot = []
+    if hot_rows is not None and "position" in sources.stats.columns:
+        hot = sequence.find_hot_keys(sources.stats, ("position", key), hot_rows)
+    df = history.labelled_history(df, ("position", key), history.ORDER, min_games, hot, blocks)
+    return select_model_columns(df, leading=("position", "stat_id"))
+
+
 def load_sources(spark: SparkSession, source_dir: str, snapshot_dir: str,
                  seasons: Sequence[int], with_opportunity: bool = False,
                  with_players: bool = True) -> Sources:
