@@ -3,7 +3,8 @@
 They restate the Spark jobs of :mod:`panelcast.plans.jobs` over the source tables
 registered as views under their own names, and serve as independent checks of them.
 Literals are cast to DOUBLE because a bare ``0.1`` is a decimal in SQL text. Queries that
-depend on stored row order (the schedule dedupe) or on fitted models have no statement.
+depend on stored row order (the schedule dedupe and everything joined to it, since copies
+of a game may disagree) or on fitted models have no statement.
 """
 
 from __future__ import annotations
@@ -146,17 +147,6 @@ SELECT c.stat_id, c.player_id, c.season, c.week, o.rec_fantasy_points_exp,
 FROM cur c LEFT JOIN ff_opportunity o
   ON c.player_id = o.player_id AND c.season = o.season AND c.week = o.week"""
 
-HOME_FLAG_SQL = "WITH" + CURRENT + """,
-games AS (SELECT game_id, min(home_team) AS home_team FROM schedules GROUP BY game_id)
-SELECT c.stat_id, c.team, g.home_team, CAST(c.team = g.home_team AS TINYINT) AS is_home
-FROM cur c LEFT JOIN games g ON c.game_id = g.game_id"""
-
-DOME_FLAG_SQL = "WITH" + CURRENT + """,
-games AS (SELECT game_id, min(roof) AS roof FROM schedules GROUP BY game_id)
-SELECT c.stat_id, g.roof,
-       CAST(contains(lower(coalesce(g.roof, '')), 'dome') AS TINYINT) AS is_dome
-FROM cur c LEFT JOIN games g ON c.game_id = g.game_id"""
-
 BY_QUERY = {
     "current_stat_lines": CURRENT_STAT_LINES_SQL,
     "normalize_receiving_columns": NORMALIZE_RECEIVING_COLUMNS_SQL,
@@ -175,6 +165,4 @@ BY_QUERY = {
     "games_per_player_season": GAMES_PER_PLAYER_SEASON_SQL,
     "distinct_player_positions": DISTINCT_PLAYER_POSITIONS_SQL,
     "opportunity_join": OPPORTUNITY_JOIN_SQL,
-    "home_flag": HOME_FLAG_SQL,
-    "dome_flag": DOME_FLAG_SQL,
 }
