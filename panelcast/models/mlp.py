@@ -135,11 +135,10 @@ class MLPModel:
         params = [p.copy() for p in self.params]
 
         @F.pandas_udf(T.DoubleType())
-        def score(x: pd.Series) -> pd.Series:
-            mat = np.vstack(x.to_numpy()) if len(x) else np.zeros((0, params[0].shape[0]))
-            return pd.Series(predict(params, mat))
+        def score(x: pd.DataFrame) -> pd.Series:
+            return pd.Series(predict(params, x.to_numpy(dtype=np.float64)))
 
-        return score(F.array(*self.scaler.columns()))
+        return score(F.struct(*[c.alias(f"_x{i}") for i, c in enumerate(self.scaler.columns())]))
 
     def prediction_from_array(self, raw: Column) -> Column:
         """Score an array column of unstandardised features (in ``features`` order)."""
@@ -169,7 +168,7 @@ def prepare_training_rows(train: DataFrame, scaler: Standardizer, label: str, co
     h = _shard_key(config.seed, key_columns)
     holdout_cut = int(round(config.holdout_fraction * 10_000))
     rows = train.select(
-        F.array(*scaler.columns()).alias("x"),
+        *[c.alias(f"_x{i}") for i, c in enumerate(scaler.columns())],
         F.col(label).cast("double").alias("y"),
         F.pmod(h, F.lit(shards)).cast("int").alias("shard"),
         (F.pmod(_shard_key(config.seed + 1, key_columns), F.lit(10_000)) < holdout_cut).alias("holdout"),
@@ -183,6 +182,7 @@ def _epoch_fn(params: list[np.ndarray], moments: list[np.ndarray], config: MLPCo
               epoch: int, step0: int):
     """The per-partition training pass of one epoch (closure shipped to executors)."""
     n_params = len(params)
+    xcols = [f"_x{i}" for i in range(params[0].shape[0])]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = None
@@ -239,7 +239,7 @@ def _epoch_fn(params: list[np.ndarray], moments: list[np.ndarray], config: MLPCo
                     shard, state = s, fresh(int(s))
                 ho = part[part["holdout"]]
                 if len(ho):
-                    x = np.vstack(ho["x"].to_numpy())
+                    x = ho[xcols].to_numpy(dtype=np.float64)
                     y = ho["y"].to_numpy(dtype=np.float64)
                     err = y - predict(params, x)
                     state["ho_n"] += len(y)
@@ -248,7 +248,7 @@ def _epoch_fn(params: list[np.ndarray], moments: list[np.ndarray], config: MLPCo
                     state["syy"] += float(y @ y)
                 tr = part[~part["holdout"]]
                 if len(tr):
-                    state["bx"].append(np.vstack(tr["x"].to_numpy()))
+                    state["bx"].append(tr[xcols].to_numpy(dtype=np.float64))
                     state["by"].append(tr["y"].to_numpy(dtype=np.float64))
                     if sum(len(b) for b in state["by"]) >= 16 * config.batch_size:
                         flush(state)

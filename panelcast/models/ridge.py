@@ -48,14 +48,20 @@ class RidgeModel:
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def fit_ridge(train: DataFrame, scaler: Standardizer, label: str, alpha: float) -> RidgeModel:
-    """Fit one ridge model on ``train`` (which should be persisted by the caller)."""
+def label_stats(train: DataFrame, label: str) -> tuple[int, float, float]:
+    """Row count, population deviation and mean of the label: one aggregation."""
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(label).alias("sy"),
+                      F.avg(label).alias("my")).first()
+    return int(stats["n"]), float(stats["sy"] or 0.0), float(stats["my"] or 0.0)
+
+
+def fit_ridge(train: DataFrame, scaler: Standardizer, label: str, alpha: float,
+              stats: tuple[int, float, float] | None = None) -> RidgeModel:
+    """Fit one ridge model on ``train`` (a checkpointed or persisted frame)."""
     if alpha <= 0:
         raise ValueError("alpha must be > 0 (the features include exact linear combinations)")
     features = list(scaler.features)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(label).alias("sy"),
-                      F.avg(label).alias("my")).first()
-    n, sy, my = int(stats["n"]), float(stats["sy"] or 0.0), float(stats["my"] or 0.0)
+    n, sy, my = stats or label_stats(train, label)
     if n == 0:
         raise ValueError("no training rows")
     if sy == 0.0:
@@ -102,8 +108,11 @@ def alpha_grid(train: DataFrame, validation: DataFrame, scaler: Standardizer, la
 
     The winner is not refitted on train plus validation.
     """
-    models = tuple(fit_ridge(train, scaler, label, a) for a in alphas)
-    rmse = tuple(validation_rmse(m, validation, label) for m in models)
+    stats = label_stats(train, label)
+    models = tuple(fit_ridge(train, scaler, label, a, stats) for a in alphas)
+    errs = [F.sqrt(F.avg((F.col(label) - m.prediction()) ** 2)).alias(f"r{i}") for i, m in enumerate(models)]
+    row = validation.agg(*errs).first()  # every model's validation RMSE in one pass
+    rmse = tuple(float("nan") if row[f"r{i}"] is None else float(row[f"r{i}"]) for i in range(len(models)))
     best = 0
     for i, r in enumerate(rmse):
         if r < rmse[best]:

@@ -274,7 +274,8 @@ def snapshot_ff_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
     snap = snapshots.load_ff_opportunity(spark, source_dir, snapshot_dir(spark, source_dir),
                                          dataset.DEFAULT_SEASONS)
     if snap is None:
-        raise FileNotFoundError(f"ff_opportunity is missing under {source_dir}")
+        log.warning("ff_opportunity is missing under %s; returning no rows", source_dir)
+        return spark.createDataFrame([], tables.FF_OPPORTUNITY_SCHEMA)
     return snap
 
 

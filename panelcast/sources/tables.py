@@ -17,6 +17,17 @@ SCHEDULES = "schedules"
 INJURIES = "injuries"
 FF_OPPORTUNITY = "ff_opportunity"
 
+# Columns of the expected-opportunity source, used to return an empty table when it is missing.
+FF_OPPORTUNITY_SCHEMA = (
+    "season int, week int, game_id string, player_id string, full_name string, position string, "
+    "posteam string, pass_attempt int, rec_attempt int, rush_attempt int, receptions_exp double, "
+    "rec_yards_gained_exp double, rec_touchdown_exp double, rec_first_down_exp double, "
+    "rec_fantasy_points_exp double, rush_yards_gained_exp double, rush_touchdown_exp double, "
+    "rush_fantasy_points_exp double, total_yards_gained_exp double, total_touchdown_exp double, "
+    "total_fantasy_points_exp double, total_fantasy_points_diff double, expected_air_yards double, "
+    "opportunity_share double, xp_added double, proj_points_week double, fantasy_rank_week int, "
+    "model_version string")
+
 # Stored-order columns exposed by Spark's file sources.
 FILE_PATH = "_metadata.file_path"
 ROW_INDEX = "_metadata.row_index"
