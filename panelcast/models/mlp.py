@@ -96,7 +96,7 @@ def loss_and_grads(params: Sequence[np.ndarray], x: np.ndarray, y: np.ndarray, l
     n_layers = len(params) // 2
     weights = [params[2 * i] for i in range(n_layers)]
     loss = 0.5 * float(np.mean((pred - y) ** 2)) + 0.5 * l2 * sum(float(np.sum(w * w)) for w in weights) / n
-    grads: list[np.ndarray] = [None] * len(params)  # type: ignore[list-item]
+    grads: list = [None] * len(params)
     delta = (pred - y)[:, None]
     for i in range(n_layers - 1, -1, -1):
         grads[2 * i] = (acts[i].T @ delta + l2 * params[2 * i]) / n

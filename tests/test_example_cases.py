@@ -1,4 +1,4 @@
-"""The reference project's example cases, restated on Spark."""
+"""Worked examples of the panel operators: scores, filters, labels, joins and snapshots."""
 
 import pytest
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.operators import history, sequence
 from tests.conftest import rows
@@ -33,7 +34,7 @@ def test_split_history_matches_plain(spark, blocks, hot_rows):
 
 
 def test_split_labels_match_plain_for_two_column_entities(spark):
-    df = _panel(spark, 1).withColumn("position", __import__("pyspark.sql.functions").sql.functions.lit("WR"))
+    df = _panel(spark, 1).withColumn("position", F.lit("WR"))
     spec = history.label_spec(("position", "player_id"), history.ORDER)
     keys = sequence.find_hot_keys(df, ("position", "player_id"), 20)
     plain = sequence.apply_plain(df, spec)

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from panelcast.plans import jobs, reference_sql
+from panelcast.plans import jobs, sql_statements
 
 TABLES = ("player_stats", "players", "schedules", "ff_opportunity", "injuries")
 
@@ -41,8 +41,8 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
+@pytest.mark.parametrize("name", sorted(sql_statements.BY_QUERY))
 def test_job_matches_sql(spark, folder, duck, name):
     got = getattr(jobs, name)(spark, folder)
-    want = duck.execute(reference_sql.BY_QUERY[name]).fetchall()
+    want = duck.execute(sql_statements.BY_QUERY[name]).fetchall()
     assert _rows(got.collect()) == _rows(want)
