@@ -142,17 +142,45 @@ def games_per_player_season(df: DataFrame, entity, min_games: int | None,
     return counts
 
 
-def _history_chain(df: DataFrame, entity, order: Sequence[str], min_games: int | None,
-                   blocks: int | None, hot: bool) -> DataFrame:
+def _gated_chain(df: DataFrame, entity, order: Sequence[str], min_games: int | None,
+                 blocks: int | None, hot: bool) -> DataFrame:
     if hot:
         labelled = labelled_rows(sequence.apply_split(df, label_spec(entity, order), blocks))
-        gated = min_games_gate_aggregated(labelled, entity, min_games)
-        out = sequence.apply_split(gated, feature_spec(gated, entity, order), blocks)
-    else:
-        labelled = labelled_rows(sequence.apply_plain(df, label_spec(entity, order)))
-        gated = min_games_gate(labelled, entity, min_games)
-        out = sequence.apply_plain(gated, feature_spec(gated, entity, order))
-    return add_momentum(out)
+        return min_games_gate_aggregated(labelled, entity, min_games)
+    labelled = labelled_rows(sequence.apply_plain(df, label_spec(entity, order)))
+    return min_games_gate(labelled, entity, min_games)
+
+
+def _history_chain(df: DataFrame, entity, order: Sequence[str], min_games: int | None,
+                   blocks: int | None, hot: bool) -> DataFrame:
+    gated = _gated_chain(df, entity, order, min_games, blocks, hot)
+    apply = sequence.apply_split if hot else sequence.apply_plain
+    args = (blocks,) if hot else ()
+    return add_momentum(apply(gated, feature_spec(gated, entity, order), *args))
+
+
+def _split_chains(chain, df: DataFrame, entity, order: Sequence[str], min_games: int | None,
+                  hot_keys: Sequence[tuple] | None, blocks: int | None) -> DataFrame:
+    if not hot_keys:
+        return chain(df, entity, order, min_games, None, hot=False)
+    if blocks is None:
+        blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cool, hot = sequence.split_by_keys(df, entity, hot_keys)
+    return (chain(cool, entity, order, min_games, blocks, hot=False)
+            .unionByName(chain(hot, entity, order, min_games, blocks, hot=True)))
+
+
+def labelled_gated(df: DataFrame, entity=None, order: Sequence[str] = ORDER,
+                   min_games: int | None = None, hot_keys: Sequence[tuple] | None = None,
+                   blocks: int | None = None) -> DataFrame:
+    """Label, drop unlabelled rows and apply the gate (no history features).
+
+    The gate shares the label's shuffle for ordinary players; hot players use a
+    map-side-combined count and a bounded broadcast instead of a (player, season) window.
+    """
+    entity = entity or resolve_entity(df)
+    order = resolve_order(df, order)
+    return _split_chains(_gated_chain, df, entity, order, min_games, hot_keys, blocks)
 
 
 def labelled_history(df: DataFrame, entity=None, order: Sequence[str] = ORDER,
@@ -168,10 +196,4 @@ def labelled_history(df: DataFrame, entity=None, order: Sequence[str] = ORDER,
     order = resolve_order(df, order)
     if naming.POINTS not in df.columns:
         raise ValueError("ppr_points must exist before creating the target.")
-    if not hot_keys:
-        return _history_chain(df, entity, order, min_games, None, hot=False)
-    if blocks is None:
-        blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cool, hot = sequence.split_by_keys(df, entity, hot_keys)
-    return (_history_chain(cool, entity, order, min_games, blocks, hot=False)
-            .unionByName(_history_chain(hot, entity, order, min_games, blocks, hot=True)))
+    return _split_chains(_history_chain, df, entity, order, min_games, hot_keys, blocks)

@@ -176,8 +176,8 @@ def labelled_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def min_games_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    gated = history.min_games_gate(labelled_rows(spark, source_dir), "player_id",
-                                   dataset.DEFAULT_MIN_GAMES)
+    lines, hot = _receiver_lines(spark, source_dir)
+    gated = history.labelled_gated(lines, "player_id", history.ORDER, dataset.DEFAULT_MIN_GAMES, hot)
     return gated.select("stat_id", "player_id", "season", "week")
 
 

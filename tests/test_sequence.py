@@ -47,3 +47,11 @@ def test_repartitioning_changes_nothing(spark):
     a = history.labelled_history(df, "player_id", min_games=2)
     b = history.labelled_history(df.repartition(13), "player_id", min_games=2)
     assert rows(a) == rows(b)
+
+
+def test_split_gate_matches_plain(spark):
+    df = _panel(spark, 4)
+    keys = sequence.find_hot_keys(df, "player_id", 6)
+    plain = history.labelled_gated(df, "player_id", min_games=3)
+    split = history.labelled_gated(df, "player_id", min_games=3, hot_keys=keys, blocks=4)
+    assert keys and rows(split) == rows(plain)
