@@ -94,16 +94,21 @@ def time_split(df: DataFrame, splits: Sequence[tuple[str, int, int]] = SPLITS) -
     return df.withColumn("split", split_column(splits)).filter(F.col("split").isNotNull())
 
 
+def _moments(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row: mean ``m<i>`` and population deviation ``s<i>`` of every feature."""
+    aggs = []
+    for i, f in enumerate(features):
+        aggs += [F.avg(F.col(f).cast("double")).alias(f"m{i}"),
+                 F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}")]
+    return train.agg(*aggs)
+
+
 def standardize_stats(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: mean, population deviation and scale (the deviation, or 1 if it is 0).
 
     One aggregation over the training rows, unpivoted to one row per feature.
     """
-    aggs = []
-    for i, f in enumerate(features):
-        aggs += [F.avg(F.col(f).cast("double")).alias(f"m{i}"),
-                 F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}")]
-    wide = train.agg(*aggs)
+    wide = _moments(train, features)
     rows = F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.lit(i).alias("_pos"),
                  F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std_pop"))
@@ -129,8 +134,10 @@ class Standardizer:
 
 def fit_standardizer(train: DataFrame, features: Sequence[str]) -> Standardizer:
     """Collect the per-feature statistics (two numbers per feature) to the driver."""
-    rows = {r["feature"]: r for r in standardize_stats(train, features).collect()}
-    means = tuple(float(rows[f]["mean"]) for f in features)
-    std = tuple(float(rows[f]["std_pop"]) for f in features)
+    row = _moments(train, features).first()
+    if row is None or any(row[f"m{i}"] is None for i in range(len(features))):
+        raise ValueError("no training rows to standardise")
+    means = tuple(float(row[f"m{i}"]) for i in range(len(features)))
+    std = tuple(float(row[f"s{i}"]) for i in range(len(features)))
     scales = tuple(1.0 if s == 0 else s for s in std)
     return Standardizer(tuple(features), means, scales, std)
