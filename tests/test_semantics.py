@@ -117,3 +117,20 @@ def test_complete_cases_treat_nan_as_missing(spark):
     df = spark.createDataFrame([(1, 1.0, float("nan"), 2.0), (2, 1.0, 3.0, 2.0)],
                                "stat_id long, ppr_points_rolling_3 double, f double, next_week_ppr_points double")
     assert rows(frame.complete_cases(df), "stat_id") == [(2,)]
+
+
+def test_future_games_do_not_leak_into_features(spark):
+    base = [("A", 2024, w, w, float(w)) for w in range(1, 9)]
+    changed = [r if r[2] != 6 else ("A", 2024, 6, 6, 99.0) for r in base]
+    feats = [c for c in history.add_history_features(spark.createDataFrame(base, PTS)).columns
+             if c.endswith(("_prev_week", "_rolling_3", "_rolling_5", "_minus_roll3"))]
+
+    def by_week(data):
+        out = history.add_history_features(history.add_next_game_label(spark.createDataFrame(data, PTS)))
+        return {r["week"]: r for r in out.collect()}
+
+    a, b = by_week(base), by_week(changed)
+    for week in range(1, 6):
+        assert all(a[week][c] == b[week][c] for c in feats)
+    assert a[5]["next_week_ppr_points"] != b[5]["next_week_ppr_points"]
+    assert all(a[w]["next_week_ppr_points"] == b[w]["next_week_ppr_points"] for w in range(1, 5))
