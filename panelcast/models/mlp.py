@@ -29,16 +29,20 @@ from pyspark.sql import types as T
 from panelcast.models.frame import Standardizer
 
 EPOCH_SCHEMA = T.StructType([
-    T.StructField("shard", T.IntegerType()),
     T.StructField("n_train", T.LongType()),
     T.StructField("ho_n", T.LongType()),
     T.StructField("ho_sse", T.DoubleType()),
     T.StructField("ho_sy", T.DoubleType()),
     T.StructField("ho_syy", T.DoubleType()),
-    T.StructField("steps", T.LongType()),
+    T.StructField("steps", T.DoubleType()),
     T.StructField("state", T.BinaryType()),
 ])
 
+FIT_SCHEMA = T.StructType([
+    T.StructField("params", T.BinaryType()),
+    T.StructField("history", T.ArrayType(T.ArrayType(T.DoubleType()))),
+])
+
 
 @dataclass(frozen=True)
 class MLPConfig:
@@ -54,8 +58,9 @@ class MLPConfig:
     patience: int = 10
     tol: float = 1e-4
     seed: int = 0
-    shard_rows: int = 8192
-    max_shards: int = 256
+    shard_rows: int = 16384
+    max_shards: int = 65536
+    max_partitions: int = 512
 
 
 def layer_sizes(n_inputs: int, hidden: Sequence[int]) -> list[int]:
@@ -162,9 +167,14 @@ def _shard_key(seed: int, columns: Sequence[str]) -> Column:
 
 def prepare_training_rows(train: DataFrame, scaler: Standardizer, label: str, config: MLPConfig,
                           key_columns: Sequence[str]) -> tuple[DataFrame, int]:
-    """Standardised rows with shard, holdout flag and in-shard order; checkpointed once."""
+    """Standardised rows with shard, holdout flag and in-shard order; checkpointed once.
+
+    Shards hold about ``shard_rows`` rows each, so a task can buffer a whole shard; a
+    partition holds one or more whole shards.
+    """
     n = train.count()
     shards = max(1, min(config.max_shards, math.ceil(n / config.shard_rows)))
+    partitions = min(shards, config.max_partitions)
     h = _shard_key(config.seed, key_columns)
     holdout_cut = int(round(config.holdout_fraction * 10_000))
     rows = train.select(
@@ -174,135 +184,173 @@ def prepare_training_rows(train: DataFrame, scaler: Standardizer, label: str, co
         (F.pmod(_shard_key(config.seed + 1, key_columns), F.lit(10_000)) < holdout_cut).alias("holdout"),
         _shard_key(config.seed + 2, key_columns).alias("order"),
     )
-    rows = rows.repartition(shards, "shard").sortWithinPartitions("shard", "order", "y")
+    rows = rows.repartition(partitions, "shard").sortWithinPartitions("shard", "order", "y")
     return rows.checkpoint(eager=True), shards
 
 
+class _Adam:
+    """Adam state of one model copy."""
+
+    def __init__(self, params, moments, step, config: MLPConfig):
+        n = len(params)
+        self.p = [q.copy() for q in params]
+        self.m = [q.copy() for q in moments[:n]]
+        self.v = [q.copy() for q in moments[n:]]
+        self.t = step
+        self.c = config
+
+    def update(self, grads) -> None:
+        c = self.c
+        self.t += 1
+        lr = c.learning_rate * math.sqrt(1 - c.beta2 ** self.t) / (1 - c.beta1 ** self.t)
+        for i, g in enumerate(grads):
+            self.m[i] = c.beta1 * self.m[i] + (1 - c.beta1) * g
+            self.v[i] = c.beta2 * self.v[i] + (1 - c.beta2) * g * g
+            self.p[i] = self.p[i] - lr * self.m[i] / (np.sqrt(self.v[i]) + c.epsilon)
+
+    def epoch(self, x: np.ndarray, y: np.ndarray, epoch: int, shard: int) -> None:
+        """One pass over the shard in seeded random order, mini-batches of ``batch_size``."""
+        order = np.random.default_rng([self.c.seed, epoch, shard]).permutation(len(y))
+        size = min(self.c.batch_size, len(y))
+        for i in range(0, len(y), size):
+            idx = order[i:i + size]
+            self.update(loss_and_grads(self.p, x[idx], y[idx], self.c.l2)[1])
+
+
+def _holdout_sums(params, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    if not len(y):
+        return np.zeros(4)
+    err = y - predict(params, x)
+    return np.array([len(y), float(err @ err), float(y.sum()), float(y @ y)])
+
+
+def _r2_from_sums(sums: np.ndarray) -> float:
+    n, sse, sy, syy = sums
+    if n == 0:
+        return float("nan")
+    sst = syy - sy * sy / n
+    if sst <= 0:
+        return 1.0 if sse == 0 else 0.0
+    return 1.0 - sse / sst
+
+
+def _shards(batches: Iterator[pd.DataFrame], n_inputs: int):
+    """Yield (shard, x_train, y_train, x_holdout, y_holdout) for each whole shard in order."""
+    xcols = [f"_x{i}" for i in range(n_inputs)]
+    current, parts = None, []
+
+    def done(shard, frames):
+        pdf = pd.concat(frames, ignore_index=True)
+        ho = pdf["holdout"].to_numpy(dtype=bool)
+        x = pdf[xcols].to_numpy(dtype=np.float64)
+        y = pdf["y"].to_numpy(dtype=np.float64)
+        return int(shard), x[~ho], y[~ho], x[ho], y[ho]
+
+    for pdf in batches:
+        for shard, part in pdf.groupby("shard", sort=False):
+            if current is not None and shard != current:
+                yield done(current, parts)
+                parts = []
+            current = shard
+            parts.append(part)
+    if current is not None:
+        yield done(current, parts)
+
+
 def _epoch_fn(params: list[np.ndarray], moments: list[np.ndarray], config: MLPConfig,
               epoch: int, step0: int):
-    """The per-partition training pass of one epoch (closure shipped to executors)."""
-    n_params = len(params)
-    xcols = [f"_x{i}" for i in range(params[0].shape[0])]
+    """One synchronous epoch: every shard trains a copy; each partition sums its copies."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard = None
-        state = None
-
-        def fresh(s):
-            return {"shard": s, "p": [p.copy() for p in params],
-                    "m": [m.copy() for m in moments[:n_params]],
-                    "v": [v.copy() for v in moments[n_params:]],
-                    "t": step0, "n": 0, "ho_n": 0, "sse": 0.0, "sy": 0.0, "syy": 0.0,
-                    "bx": [], "by": []}
-
-        def step(st, x, y):
-            _, grads = loss_and_grads(st["p"], x, y, config.l2)
-            st["t"] += 1
-            t = st["t"]
-            lr = config.learning_rate * math.sqrt(1 - config.beta2 ** t) / (1 - config.beta1 ** t)
-            for i, g in enumerate(grads):
-                st["m"][i] = config.beta1 * st["m"][i] + (1 - config.beta1) * g
-                st["v"][i] = config.beta2 * st["v"][i] + (1 - config.beta2) * g * g
-                st["p"][i] = st["p"][i] - lr * st["m"][i] / (np.sqrt(st["v"][i]) + config.epsilon)
-
-        def flush(st, final=False):
-            if not st["bx"]:
-                return
-            x = np.vstack(st["bx"])
-            y = np.concatenate(st["by"])
-            rng = np.random.default_rng([config.seed, epoch, st["shard"], st["n"]])
-            perm = rng.permutation(len(y))
-            x, y = x[perm], y[perm]
-            full = (len(y) // config.batch_size) * config.batch_size
-            for i in range(0, full, config.batch_size):
-                step(st, x[i:i + config.batch_size], y[i:i + config.batch_size])
-            st["n"] += full
-            st["bx"], st["by"] = ([x[full:]], [y[full:]]) if full < len(y) else ([], [])
-            if final and st["bx"]:
-                step(st, st["bx"][0], st["by"][0])
-                st["n"] += len(st["by"][0])
-                st["bx"], st["by"] = [], []
-
-        def emit(st):
-            flush(st, final=True)
-            return pd.DataFrame({
-                "shard": [st["shard"]], "n_train": [st["n"]], "ho_n": [st["ho_n"]],
-                "ho_sse": [st["sse"]], "ho_sy": [st["sy"]], "ho_syy": [st["syy"]],
-                "steps": [st["t"] - step0], "state": [pack(st["p"] + st["m"] + st["v"])]})
-
-        for pdf in batches:
-            for s, part in pdf.groupby("shard", sort=False):
-                if state is not None and s != shard:
-                    yield emit(state)
-                    state = None
-                if state is None:
-                    shard, state = s, fresh(int(s))
-                ho = part[part["holdout"]]
-                if len(ho):
-                    x = ho[xcols].to_numpy(dtype=np.float64)
-                    y = ho["y"].to_numpy(dtype=np.float64)
-                    err = y - predict(params, x)
-                    state["ho_n"] += len(y)
-                    state["sse"] += float(err @ err)
-                    state["sy"] += float(y.sum())
-                    state["syy"] += float(y @ y)
-                tr = part[~part["holdout"]]
-                if len(tr):
-                    state["bx"].append(tr[xcols].to_numpy(dtype=np.float64))
-                    state["by"].append(tr["y"].to_numpy(dtype=np.float64))
-                    if sum(len(b) for b in state["by"]) >= 16 * config.batch_size:
-                        flush(state)
-        if state is not None:
-            yield emit(state)
+        total_n, steps, ho = 0, 0.0, np.zeros(4)
+        acc = None
+        for shard, x, y, hx, hy in _shards(batches, params[0].shape[0]):
+            ho += _holdout_sums(params, hx, hy)
+            if not len(y):
+                continue
+            opt = _Adam(params, moments, step0, config)
+            opt.epoch(x, y, epoch, shard)
+            state = [a * len(y) for a in opt.p + opt.m + opt.v]
+            acc = state if acc is None else [a + b for a, b in zip(acc, state)]
+            total_n += len(y)
+            steps += (opt.t - step0) * len(y)
+        if acc is None and not ho[0]:
+            return
+        yield pd.DataFrame({"n_train": [total_n], "ho_n": [int(ho[0])], "ho_sse": [ho[1]],
+                            "ho_sy": [ho[2]], "ho_syy": [ho[3]], "steps": [steps],
+                            "state": [pack(acc) if acc is not None else b""]})
 
     return run
 
 
-def _holdout_r2(rows) -> float:
-    n = sum(r["ho_n"] for r in rows)
-    if n == 0:
-        return float("nan")
-    sse = sum(r["ho_sse"] for r in rows)
-    sy = sum(r["ho_sy"] for r in rows)
-    syy = sum(r["ho_syy"] for r in rows)
-    sst = syy - sy * sy / n
-    if sst <= 0:
-        return 1.0 if sse == 0 else 0.0
-    return 1.0 - sse / sst
+def _single_shard_fn(params: list[np.ndarray], config: MLPConfig):
+    """Every epoch of a one-shard fit inside one task (averaging one copy changes nothing)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shards = list(_shards(batches, params[0].shape[0]))
+        if not shards:
+            return
+        shard, x, y, hx, hy = shards[0]
+        opt = _Adam(params, [np.zeros_like(p) for p in params] * 2, 0, config)
+        best, best_score, stale, history = [p.copy() for p in params], -math.inf, 0, []
+        for epoch in range(config.max_epochs):
+            opt.epoch(x, y, epoch, shard)
+            score = _r2_from_sums(_holdout_sums(opt.p, hx, hy))
+            if score > best_score + config.tol:
+                stale = 0
+            else:
+                stale += 1
+            if score > best_score:
+                best_score, best = score, [p.copy() for p in opt.p]
+            history.append([float(epoch + 1), score, best_score])
+            if stale > config.patience:
+                break
+        yield pd.DataFrame({"params": [pack(best)], "history": [history]})
+
+    return run
 
 
 def fit_mlp(train: DataFrame, scaler: Standardizer, label: str, key_columns: Sequence[str],
             config: MLPConfig = MLPConfig()) -> MLPModel:
-    """Train on ``train`` with early stopping on a hashed 10% holdout; keep the best weights."""
-    data, _ = prepare_training_rows(train, scaler, label, config, key_columns)
+    """Train on ``train`` with early stopping on a hashed 10% holdout; keep the best weights.
+
+    Held-out R-squared is measured after every epoch; training stops after ``patience``
+    epochs without an improvement of ``tol`` and returns the best weights seen.
+    """
+    data, shards = prepare_training_rows(train, scaler, label, config, key_columns)
     params = init_params(layer_sizes(len(scaler.features), config.hidden), config.seed)
+    if shards == 1:
+        out = data.mapInPandas(_single_shard_fn(params, config), FIT_SCHEMA).collect()
+        if not out:
+            return MLPModel(scaler, params, config, [])
+        history = [(int(e), s, b) for e, s, b in out[0]["history"]]
+        return MLPModel(scaler, unpack(out[0]["params"], params), config, history)
     moments = [np.zeros_like(p) for p in params] * 2
     best_params, best_score, stale, step = [p.copy() for p in params], -math.inf, 0, 0
     history: list[tuple[int, float, float]] = []
     n_params = len(params)
     for epoch in range(config.max_epochs + 1):
-        final = epoch == config.max_epochs
-        fn = _epoch_fn(params, moments, config, epoch, step)
-        rows = data.mapInPandas(fn, EPOCH_SCHEMA).collect()
-        score = _holdout_r2(rows)  # of the weights that entered this epoch
+        rows = data.mapInPandas(_epoch_fn(params, moments, config, epoch, step), EPOCH_SCHEMA).collect()
+        # The held-out rows are scored with the weights that entered this epoch.
+        score = _r2_from_sums(np.array([sum(r[k] for r in rows) for k in ("ho_n", "ho_sse", "ho_sy", "ho_syy")]))
         if epoch > 0:
-            history.append((epoch, score, max(best_score, score)))
-            if score > best_score + config.tol:
-                best_score, best_params, stale = score, [p.copy() for p in params], 0
-            else:
-                if score > best_score:
-                    best_score, best_params = score, [p.copy() for p in params]
-                stale += 1
-            if stale > config.patience or final:
+            stale = 0 if score > best_score + config.tol else stale + 1
+            if score > best_score:
+                best_score, best_params = score, [p.copy() for p in params]
+            history.append((epoch, score, best_score))
+            if stale > config.patience or epoch == config.max_epochs:
                 break
         total = sum(r["n_train"] for r in rows)
         if total == 0:
             break
-        states = [unpack(r["state"], params + moments) for r in rows]
-        weights = [r["n_train"] / total for r in rows]
-        merged = [sum(w * st[i] for w, st in zip(weights, states)) for i in range(len(params) + len(moments))]
+        summed = None
+        for r in rows:
+            if r["n_train"]:
+                st = unpack(r["state"], params + moments)
+                summed = st if summed is None else [a + b for a, b in zip(summed, st)]
+        merged = [a / total for a in summed]
         params, moments = merged[:n_params], merged[n_params:]
-        step += max(int(round(sum(w * r["steps"] for w, r in zip(weights, rows)))), 1)
+        step += max(int(round(sum(r["steps"] for r in rows) / total)), 1)
     return MLPModel(scaler, best_params, config, history)
 
 

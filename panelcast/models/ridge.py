@@ -1,12 +1,14 @@
-"""Ridge regression on standardised features, fitted with MLlib's normal-equation solver.
+"""Ridge regression on standardised features from one pass of sufficient statistics.
 
 The model minimises ``sum (y - b - w . z)^2 + alpha * |w|^2`` with ``z`` the features
 standardised by training means and population deviations, and an unpenalised intercept.
-MLlib's ``LinearRegression`` (``solver="normal"``, ``elasticNetParam=0``) solves the same
-problem in one distributed pass that builds the normal equations, provided its
-regularisation is expressed per row and on the label's scale:
-``regParam = alpha * stddev_pop(y) / n``. Only the small Gram statistics reach the driver.
-Features without spread get a zero weight.
+Because ``z`` is centred, ``b`` is the label mean and the normal equations are
+``(R + alpha / n * I) w = stddev_pop(y) * r_y``, where ``R`` is the features' correlation
+matrix and ``r_y`` their correlations with the label. MLlib's ``Correlation`` computes
+both in one distributed pass; every alpha of a grid is then a tiny local solve, so the
+training rows are read once however many penalties are tried. Features without spread
+get a zero weight. ``fit_ridge_mllib`` fits the same model with MLlib's normal-equation
+``LinearRegression`` (one pass per alpha) and serves as a cross-check.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,9 +59,41 @@ def label_stats(train: DataFrame, label: str) -> tuple[int, float, float]:
     return int(stats["n"]), float(stats["sy"] or 0.0), float(stats["my"] or 0.0)
 
 
-def fit_ridge(train: DataFrame, scaler: Standardizer, label: str, alpha: float,
-              stats: tuple[int, float, float] | None = None) -> RidgeModel:
+def fit_ridge_path(train: DataFrame, scaler: Standardizer, label: str,
+                   alphas: Sequence[float]) -> tuple[RidgeModel, ...]:
+    """One ridge model per alpha from a single pass over ``train``."""
+    if any(a <= 0 for a in alphas):
+        raise ValueError("alpha must be > 0 (the features include exact linear combinations)")
+    n, sy, my = label_stats(train, label)
+    if n == 0:
+        raise ValueError("no training rows")
+    k = len(scaler.features)
+    spread = [i for i in range(k) if scaler.std_pop[i] > 0]
+    if sy == 0.0 or not spread:
+        return tuple(RidgeModel(a, my, tuple(0.0 for _ in range(k)), scaler) for a in alphas)
+    cols = [F.col(scaler.features[i]).cast("double") for i in spread] + [F.col(label).cast("double")]
+    vectors = VectorAssembler(inputCols=[f"_c{j}" for j in range(len(cols))], outputCol="_v").transform(
+        train.select(*[c.alias(f"_c{j}") for j, c in enumerate(cols)]))
+    corr = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    m = len(spread)
+    r_xx, r_xy = corr[:m, :m], corr[:m, m]
+    models = []
+    for a in alphas:
+        w_spread = np.linalg.solve(r_xx + (a / n) * np.eye(m), sy * r_xy)
+        w = np.zeros(k)
+        w[spread] = w_spread
+        models.append(RidgeModel(a, my, tuple(float(v) for v in w), scaler))
+    return tuple(models)
+
+
+def fit_ridge(train: DataFrame, scaler: Standardizer, label: str, alpha: float) -> RidgeModel:
     """Fit one ridge model on ``train`` (a checkpointed or persisted frame)."""
+    return fit_ridge_path(train, scaler, label, [alpha])[0]
+
+
+def fit_ridge_mllib(train: DataFrame, scaler: Standardizer, label: str, alpha: float,
+                    stats: tuple[int, float, float] | None = None) -> RidgeModel:
+    """The same model with MLlib's normal-equation solver (``regParam = alpha * sy / n``)."""
     if alpha <= 0:
         raise ValueError("alpha must be > 0 (the features include exact linear combinations)")
     features = list(scaler.features)
@@ -108,8 +144,7 @@ def alpha_grid(train: DataFrame, validation: DataFrame, scaler: Standardizer, la
 
     The winner is not refitted on train plus validation.
     """
-    stats = label_stats(train, label)
-    models = tuple(fit_ridge(train, scaler, label, a, stats) for a in alphas)
+    models = fit_ridge_path(train, scaler, label, alphas)
     errs = [F.sqrt(F.avg((F.col(label) - m.prediction()) ** 2)).alias(f"r{i}") for i, m in enumerate(models)]
     row = validation.agg(*errs).first()  # every model's validation RMSE in one pass
     rmse = tuple(float("nan") if row[f"r{i}"] is None else float(row[f"r{i}"]) for i in range(len(models)))
