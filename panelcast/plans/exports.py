@@ -43,10 +43,12 @@ def train_eval_export(spark: SparkSession, source_dir: str, snapshot_dir: str, o
     """Two independent builds (gate off), each written as CSV, returned together.
 
     The evaluation build sees only its own seasons, so its first rows have no history.
+    Each build is checkpointed once; the CSV, the reported shape and the result read it.
     """
     out = []
     for name, seasons in (("train", train_seasons), ("eval", eval_seasons)):
         built = dataset.training_dataset(spark, source_dir, snapshot_dir, seasons, "WR", None)
+        built = built.checkpoint(eager=True)
         csv_sink.write_csv(built, f"{output_dir}/wr_{name}_dataset_{season_tag(seasons)}")
         log_shape(built, f"{name} dataset {season_tag(seasons)}", PANEL_ORDER)
         out.append(built.select(F.lit(name).alias("dataset"), *built.columns))
@@ -56,9 +58,12 @@ def train_eval_export(spark: SparkSession, source_dir: str, snapshot_dir: str, o
 def datasets_by_position(spark: SparkSession, source_dir: str, snapshot_dir: str, output_dir: str,
                          seasons: Sequence[int] = dataset.DEFAULT_SEASONS,
                          min_games: int | None = dataset.DEFAULT_MIN_GAMES) -> DataFrame:
-    """Build every position in one plan and write one Parquet folder per position."""
+    """Build every position in one plan and write one Parquet folder per position.
+
+    The build is checkpointed once, so the write and the returned rows share it.
+    """
     sources = dataset.load_sources(spark, source_dir, snapshot_dir, seasons)
-    built = dataset.build_all_positions(sources, min_games)
+    built = dataset.build_all_positions(sources, min_games).checkpoint(eager=True)
     built.write.mode("overwrite").partitionBy("position").parquet(output_dir)
     return built
 
