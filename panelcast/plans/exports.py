@@ -64,7 +64,8 @@ def datasets_by_position(spark: SparkSession, source_dir: str, snapshot_dir: str
     """
     sources = dataset.load_sources(spark, source_dir, snapshot_dir, seasons)
     built = dataset.build_all_positions(sources, min_games).checkpoint(eager=True)
-    built.write.mode("overwrite").partitionBy("position").parquet(output_dir)
+    (built.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("position").parquet(output_dir))
     return built
 
 
