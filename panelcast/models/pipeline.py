@@ -18,21 +18,25 @@ KEY_COLUMNS = ("stat_id", "player_id", "season", "week")
 class ModellingRun:
     """Model frame and fitted models of one dataset.
 
-    The split model frame is checkpointed once (to the session's checkpoint folder), so
-    every fit and score reads it without recomputing the dataset and survives lost
-    executors.
+    The dataset and the split model frame are checkpointed once (to the session's
+    checkpoint folder), so every fit, score and projection reads them without recomputing
+    the build, and lost executors recompute from durable data.
     """
 
     dataset: DataFrame
     label: str = naming.LABEL
 
+    @cached_property
+    def data(self) -> DataFrame:
+        return self.dataset.checkpoint(eager=True)
+
     @cached_property
     def roles(self) -> frame.Roles:
         return frame.model_roles(self.dataset, self.label)
 
     @cached_property
     def frame(self) -> DataFrame:
-        return frame.time_split(frame.model_frame(self.dataset, self.label)).checkpoint(eager=True)
+        return frame.time_split(frame.model_frame(self.data, self.label)).checkpoint(eager=True)
 
     def split(self, name: str) -> DataFrame:
         return self.frame.filter(F.col("split") == name)

@@ -297,7 +297,7 @@ def feature_roles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def complete_cases(spark: SparkSession, source_dir: str) -> DataFrame:
-    return frame.complete_cases(training_dataset_with_opportunity(spark, source_dir)).select(
+    return frame.complete_cases(modelling_run(spark, source_dir).data).select(
         "stat_id", "player_id", "season", "week")
 
 
@@ -364,25 +364,25 @@ def ridge_prediction_grid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rows_before_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
-    data = training_dataset_with_opportunity(spark, source_dir)
+    data = modelling_run(spark, source_dir).data
     return projection.rows_before_cutoff(data).select("stat_id", "player_id", "season", "week")
 
 
 def latest_row_per_player(spark: SparkSession, source_dir: str) -> DataFrame:
-    data = training_dataset_with_opportunity(spark, source_dir)
+    data = modelling_run(spark, source_dir).data
     latest = projection.latest_rows(projection.rows_before_cutoff(data))
     return latest.select("stat_id", "player_id", "season", "week").distinct()
 
 
 def projection_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    data = training_dataset_with_opportunity(spark, source_dir)
+    data = modelling_run(spark, source_dir).data
     return projection.projection_candidates(data).select(
         "stat_id", "player_id", "season", "week").distinct()
 
 
 def weekly_projections(spark: SparkSession, source_dir: str) -> DataFrame:
     run = modelling_run(spark, source_dir)
-    return projection.weekly_projections(run.dataset, run.ridge.prediction())
+    return projection.weekly_projections(run.data, run.ridge.prediction())
 
 
 def mlp_fit(spark: SparkSession, source_dir: str) -> DataFrame:
