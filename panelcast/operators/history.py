@@ -144,19 +144,24 @@ def games_per_player_season(df: DataFrame, entity, min_games: int | None,
 
 def _gated_chain(df: DataFrame, entity, order: Sequence[str], min_games: int | None,
                  blocks: int | None, hot: bool) -> DataFrame:
+    """Labelled, gated rows; hot rows keep their block column for the feature stage."""
+    spec = label_spec(entity, order)
     if hot:
-        labelled = labelled_rows(sequence.apply_split(df, label_spec(entity, order), blocks))
+        blocked = sequence.assign_blocks(df, spec, blocks)
+        labelled = labelled_rows(sequence.block_window(blocked, spec))
         return min_games_gate_aggregated(labelled, entity, min_games)
-    labelled = labelled_rows(sequence.apply_plain(df, label_spec(entity, order)))
+    labelled = labelled_rows(sequence.apply_plain(df, spec))
     return min_games_gate(labelled, entity, min_games)
 
 
 def _history_chain(df: DataFrame, entity, order: Sequence[str], min_games: int | None,
                    blocks: int | None, hot: bool) -> DataFrame:
     gated = _gated_chain(df, entity, order, min_games, blocks, hot)
-    apply = sequence.apply_split if hot else sequence.apply_plain
-    args = (blocks,) if hot else ()
-    return add_momentum(apply(gated, feature_spec(gated, entity, order), *args))
+    if hot:
+        # The label stage's blocks are still contiguous after the filters: reuse them.
+        spec = feature_spec(gated.drop(sequence.BLOCK), entity, order)
+        return add_momentum(sequence.block_window(gated, spec).drop(sequence.BLOCK))
+    return add_momentum(sequence.apply_plain(gated, feature_spec(gated, entity, order)))
 
 
 def _split_chains(chain, df: DataFrame, entity, order: Sequence[str], min_games: int | None,
@@ -166,8 +171,8 @@ def _split_chains(chain, df: DataFrame, entity, order: Sequence[str], min_games:
     if blocks is None:
         blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cool, hot = sequence.split_by_keys(df, entity, hot_keys)
-    return (chain(cool, entity, order, min_games, blocks, hot=False)
-            .unionByName(chain(hot, entity, order, min_games, blocks, hot=True)))
+    return (chain(cool, entity, order, min_games, blocks, hot=False).drop(sequence.BLOCK)
+            .unionByName(chain(hot, entity, order, min_games, blocks, hot=True).drop(sequence.BLOCK)))
 
 
 def labelled_gated(df: DataFrame, entity=None, order: Sequence[str] = ORDER,

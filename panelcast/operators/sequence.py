@@ -100,17 +100,34 @@ def split_by_keys(df: DataFrame, entity: str | Sequence[str], keys: Sequence[tup
     return df.filter(~cond), df.filter(cond)
 
 
-def apply_split(df: DataFrame, spec: SequenceSpec, blocks: int) -> DataFrame:
-    """The window columns for rows of hot entities, computed in bounded blocks."""
-    base = df.columns
+BLOCK = "_blk"
+
+
+def assign_blocks(df: DataFrame, spec: SequenceSpec, blocks: int) -> DataFrame:
+    """Range-partition on (entity, order) and tag each row with its block (partition) id.
+
+    Every block is a contiguous slice of the global order with bounded size, even when a
+    single entity fills many blocks. Later filters keep blocks contiguous, so several window
+    stages can share one blocking.
+    """
+    return (df.repartitionByRange(blocks, *spec.entity, *spec.order)
+            .withColumn(BLOCK, F.spark_partition_id()))
+
+
+def block_window(blocked: DataFrame, spec: SequenceSpec) -> DataFrame:
+    """The window columns of ``spec`` over blocked rows, exact across block edges.
+
+    Each block computes the window locally (partitioned by entity and block); the rows
+    within ``lookback`` of a block's start or ``lookahead`` of its end are recomputed from
+    the small edge table and patched back. The block column is kept.
+    """
+    base = blocked.columns
     halo = max(spec.lookback, spec.lookahead, 1)
-    ranged = (df.repartitionByRange(blocks, *spec.entity, *spec.order)
-              .withColumn("_blk", F.spark_partition_id()))
-    wl = spec.window("_blk")
-    whole = Window.partitionBy(*spec.entity, "_blk")
-    local = ranged.select("*", *spec.columns(wl),
-                          F.row_number().over(wl).alias("_rk"),
-                          F.count(F.lit(1)).over(whole).alias("_n"))
+    wl = spec.window(BLOCK)
+    whole = Window.partitionBy(*spec.entity, BLOCK)
+    local = blocked.select("*", *spec.columns(wl),
+                           F.row_number().over(wl).alias("_rk"),
+                           F.count(F.lit(1)).over(whole).alias("_n"))
     # Every row a block edge needs lies in the first or last `halo` rows of some block.
     edge_rows = local.filter((F.col("_rk") <= halo) | (F.col("_n") - F.col("_rk") < halo))
     edge = edge_rows.select(*base, "_rk", "_n").select(
@@ -123,6 +140,7 @@ def apply_split(df: DataFrame, spec: SequenceSpec, blocks: int) -> DataFrame:
     for k in keys:
         term = local[k].eqNullSafe(edge[f"_k_{k}"])
         cond = term if cond is None else cond & term
+    # At most 2 * halo rows per block and entity: a bounded broadcast.
     patched = local.join(F.broadcast(edge), cond, "left")
     out = []
     for name, _ in spec.backward:
@@ -134,6 +152,11 @@ def apply_split(df: DataFrame, spec: SequenceSpec, blocks: int) -> DataFrame:
     return patched.select(*base, *out)
 
 
+def apply_split(df: DataFrame, spec: SequenceSpec, blocks: int) -> DataFrame:
+    """The window columns for rows of hot entities, computed in bounded blocks."""
+    return block_window(assign_blocks(df, spec, blocks), spec).drop(BLOCK)
+
+
 def sequence_columns(df: DataFrame, spec: SequenceSpec, hot_keys: Sequence[tuple] | None = None,
                      blocks: int | None = None) -> DataFrame:
     """Add the window columns of ``spec``; entities in ``hot_keys`` are split in blocks.

@@ -42,3 +42,4 @@ def test_column_pruning_reaches_the_scan(spark, folder, capsys):
     plan = _plan(built.select("stat_id", "next_week_ppr_points"), capsys)
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "headshot_url" not in schema and "passing_yards" not in schema
+
