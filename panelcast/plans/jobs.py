@@ -64,22 +64,27 @@ def current_stat_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def normalize_receiving_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stat lines with receiving columns under their short names."""
     return dataset.normalize_receiving_columns(_current(spark, source_dir))
 
 
 def position_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stat lines of receivers ('WR', exact match)."""
     return filters.position_filter(_current(spark, source_dir), RECEIVER)
 
 
 def drop_return_only_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current, renamed stat lines without return-only weeks (all positions)."""
     return filters.drop_return_only_rows(normalize_receiving_columns(spark, source_dir))
 
 
 def wr_column_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receiver stat lines on the fixed receiver column list, for inspection."""
     return exports.receiver_view(position_filter(spark, source_dir))
 
 
 def exploration_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receiver lines of 2023-2024 on the receiver column list; logs shape and first rows."""
     lines = tables.in_seasons(_current(spark, source_dir), EXPLORATION_SEASONS)
     view = exports.receiver_view(filters.position_filter(lines, RECEIVER))
     exports.log_shape(view, "receiver stat lines 2023-2024")
@@ -87,6 +92,7 @@ def exploration_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ppr_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receiving-only PPR points of every current stat line."""
     return _current(spark, source_dir).select(
         "stat_id", "receptions", "receiving_yards", "receiving_tds",
         scoring.ppr_points("receptions", "receiving_yards", "receiving_tds").alias("ppr_points"))
@@ -97,30 +103,36 @@ def _games(spark, source_dir) -> DataFrame:
 
 
 def schedule_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per game: the first stored row, narrowed to the context columns."""
     return _games(spark, source_dir)
 
 
 def schedule_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every current stat line with its game's context and home/dome flags."""
     out = enrich.schedule_context(_current(spark, source_dir), _games(spark, source_dir))
     return out.select("stat_id", "game_id", "team", "home_team", "away_team", "spread_line",
                       "total_line", "roof", "surface", "temp", "wind", "is_home", "is_dome")
 
 
 def home_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each stat line's team was the home side."""
     return schedule_context(spark, source_dir).select("stat_id", "team", "home_team", "is_home")
 
 
 def dome_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each stat line's game was played under a dome."""
     return schedule_context(spark, source_dir).select("stat_id", "roof", "is_dome")
 
 
 def model_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renamed, enriched, scored stat lines reduced to the model allow-list."""
     lines = dataset.normalize_receiving_columns(_current(spark, source_dir))
     lines = dataset.add_ppr_points(enrich.schedule_context(lines, _games(spark, source_dir)))
     return dataset.select_model_columns(lines)
 
 
 def distinct_player_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (player, position) pairs of the player dimension."""
     return enrich.distinct_player_positions(tables.read_table(spark, source_dir, tables.PLAYERS))
 
 
@@ -139,11 +151,13 @@ def _labelled(spark, source_dir) -> tuple[DataFrame, list]:
 
 
 def next_game_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each receiver-week with the points of that player's next surviving game."""
     labelled, _ = _labelled(spark, source_dir)
     return labelled.select("stat_id", "player_id", "season", "week", "ppr_points", naming.LABEL)
 
 
 def labelled_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receiver-weeks that have a next-game label."""
     return filters.labelled_rows(next_game_label(spark, source_dir))
 
 
@@ -154,16 +168,19 @@ def _featured(spark, source_dir) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Previous-game values of the receiving measures for labelled rows."""
     cols = [f"{c}_prev_week" for c in naming.LAG_MEASURES]
     return _featured(spark, source_dir).select("stat_id", *cols)
 
 
 def rolling_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing 3- and 5-game means of the receiving measures for labelled rows."""
     cols = [c for c in naming.MODEL_COLUMNS if "_rolling_" in c]
     return _featured(spark, source_dir).select("stat_id", *cols)
 
 
 def momentum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last game's points against the trailing 3-game mean."""
     return _featured(spark, source_dir).select(
         "stat_id", "ppr_points_prev_week", "ppr_points_rolling_3", "ppr_points_minus_roll3")
 
@@ -176,12 +193,14 @@ def labelled_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def min_games_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled rows of player-seasons with at least four labelled games."""
     lines, hot = _receiver_lines(spark, source_dir)
     gated = history.labelled_gated(lines, "player_id", history.ORDER, dataset.DEFAULT_MIN_GAMES, hot)
     return gated.select("stat_id", "player_id", "season", "week")
 
 
 def games_per_player_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled games per player and season, groups of at least four."""
     return history.games_per_player_season(labelled_rows(spark, source_dir), "player_id",
                                            dataset.DEFAULT_MIN_GAMES)
 
@@ -198,10 +217,12 @@ def opportunity_picks(spark: SparkSession, opportunity: DataFrame) -> DataFrame:
 
 
 def opportunity_column_pick(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The expected-opportunity columns the build joins, in order."""
     return opportunity_picks(spark, tables.read_table(spark, source_dir, tables.FF_OPPORTUNITY))
 
 
 def opportunity_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stat lines with the picked opportunity columns (left join)."""
     ff = tables.read_table(spark, source_dir, tables.FF_OPPORTUNITY)
     joined, picks = enrich.opportunity_join(_current(spark, source_dir), ff)
     return joined.select("stat_id", "player_id", "season", "week", *picks)
@@ -210,33 +231,40 @@ def opportunity_join(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dataset builds
 
 def training_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labelled receiver panel for 2021-2024 with the default gate."""
     return dataset.training_dataset(spark, source_dir, snapshot_dir(spark, source_dir))
 
 
 def training_dataset_with_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten-season modelling panel, no gate, opportunity joined."""
     return dataset.training_dataset_with_opportunity(spark, source_dir, snapshot_dir(spark, source_dir))
 
 
 def train_eval_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training (2021-2024) and evaluation (2025) builds, each written as CSV."""
     return exports.train_eval_export(spark, source_dir, snapshot_dir(spark, source_dir),
                                      job_dir(spark, source_dir, "exports"))
 
 
 def datasets_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labelled panel of every stored position, one output folder each."""
     return exports.datasets_by_position(spark, source_dir, snapshot_dir(spark, source_dir),
                                         f"{job_dir(spark, source_dir, 'exports')}/by_position")
 
 
 def sorted_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each training row's 1-based position in export order."""
     return exports.panel_order(training_dataset(spark, source_dir)).select(
         "stat_id", "player_id", "season", "week", "panel_order")
 
 
 def dataset_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five rows in export order with the dataset's shape."""
     return exports.dataset_preview(training_dataset(spark, source_dir))
 
 
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training dataset written as CSV and read back with its schema."""
     data = training_dataset(spark, source_dir)
     path = f"{job_dir(spark, source_dir, 'exports')}/training_dataset_csv"
     csv_sink.write_csv(data, path)
@@ -244,6 +272,7 @@ def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which column meets each source requirement, and whether all are met."""
     sources = {name: tables.read_table(spark, source_dir, name)
                for name in (tables.PLAYER_STATS, tables.PLAYERS, tables.SCHEDULES, tables.FF_OPPORTUNITY)}
     return schema_check.check_sources(spark, sources)
@@ -252,25 +281,30 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- snapshots
 
 def snapshot_player_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pinned stat lines of 2021-2024 (written on first use)."""
     return snapshots.load_player_stats(spark, source_dir, snapshot_dir(spark, source_dir),
                                        dataset.DEFAULT_SEASONS)
 
 
 def snapshot_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pinned player dimension (written on first use)."""
     return snapshots.load_players(spark, source_dir, snapshot_dir(spark, source_dir))
 
 
 def snapshot_schedules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pinned schedule of 2021-2024 (written on first use)."""
     return snapshots.load_schedules(spark, source_dir, snapshot_dir(spark, source_dir),
                                     dataset.DEFAULT_SEASONS)
 
 
 def snapshot_injuries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pinned injury reports of 2021-2024 (written on first use)."""
     return snapshots.load_injuries(spark, source_dir, snapshot_dir(spark, source_dir),
                                    dataset.DEFAULT_SEASONS)
 
 
 def snapshot_ff_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pinned opportunity table of 2021-2024; no rows if the source is missing."""
     snap = snapshots.load_ff_opportunity(spark, source_dir, snapshot_dir(spark, source_dir),
                                          dataset.DEFAULT_SEASONS)
     if snap is None:
@@ -293,29 +327,35 @@ def modelling_run(spark: SparkSession, source_dir: str) -> ModellingRun:
 
 
 def feature_roles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The modelling role and model-frame position of every dataset column."""
     return frame.feature_roles(spark, training_dataset_with_opportunity(spark, source_dir))
 
 
 def complete_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dataset rows complete enough to train or score a model."""
     return frame.complete_cases(modelling_run(spark, source_dir).data).select(
         "stat_id", "player_id", "season", "week")
 
 
 def time_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete rows with their season-based split."""
     return modelling_run(spark, source_dir).frame.select("stat_id", "player_id", "season", "week", "split")
 
 
 def model_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identifiers, features and label of complete rows."""
     run = modelling_run(spark, source_dir)
     return run.frame.select(*run.roles.frame_columns)
 
 
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training means, population deviations and scales of the features."""
     run = modelling_run(spark, source_dir)
     return frame.standardize_stats(run.split("train"), run.roles.features)
 
 
 def bounded_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A seeded sample of at most 800 test rows."""
     run = modelling_run(spark, source_dir)
     test = run.split("test").select(*run.roles.frame_columns)
     return importance.bounded_sample(test, SAMPLE_ROWS, SEED).select(
@@ -329,74 +369,88 @@ def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prediction_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Binned predicted-versus-actual counts of the stand-in prediction on test rows."""
     test = modelling_run(spark, source_dir).split("test")
     return metrics.prediction_grid(test, naming.LABEL, "ppr_points_rolling_3", PREDICTION_GRID_WIDTH)
 
 
 def ridge_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standardised ridge coefficients for alpha 1.0."""
     from panelcast.models.ridge import fit_ridge
     run = modelling_run(spark, source_dir)
     return fit_ridge(run.split("train"), run.scaler, naming.LABEL, 1.0).coefficients(spark)
 
 
 def ridge_alpha_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validation RMSE of each alpha and the chosen one."""
     return modelling_run(spark, source_dir).grid.table(spark)
 
 
 def ridge_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chosen ridge model's prediction for every split row."""
     return modelling_run(spark, source_dir).ridge_predictions()
 
 
 def ridge_coefficient_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 features with the largest standardised ridge weights."""
     from panelcast.models.ridge import coefficient_ranking
     return coefficient_ranking(modelling_run(spark, source_dir).ridge, spark)
 
 
 def ridge_training_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error per split of the chosen ridge model."""
     run = modelling_run(spark, source_dir)
     out = metrics.regression_metrics(run.ridge_predictions(), naming.LABEL, "prediction")
     return out.select("split", F.lit(run.ridge.alpha).alias("alpha"), "rows", "mae", "rmse", "r2")
 
 
 def ridge_prediction_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Binned predicted-versus-actual counts of the chosen ridge model on test rows."""
     preds = modelling_run(spark, source_dir).ridge_predictions().filter(F.col("split") == "test")
     return metrics.prediction_grid(preds, naming.LABEL, "prediction", PREDICTION_GRID_WIDTH)
 
 
 def rows_before_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regular-season dataset rows before 2024 week 6."""
     data = modelling_run(spark, source_dir).data
     return projection.rows_before_cutoff(data).select("stat_id", "player_id", "season", "week")
 
 
 def latest_row_per_player(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's latest row before the cutoff."""
     data = modelling_run(spark, source_dir).data
     latest = projection.latest_rows(projection.rows_before_cutoff(data))
     return latest.select("stat_id", "player_id", "season", "week").distinct()
 
 
 def projection_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players whose latest pre-cutoff row is complete enough to score."""
     data = modelling_run(spark, source_dir).data
     return projection.projection_candidates(data).select(
         "stat_id", "player_id", "season", "week").distinct()
 
 
 def weekly_projections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 25 receivers with the highest ridge projection for 2024 week 6."""
     run = modelling_run(spark, source_dir)
     return projection.weekly_projections(run.data, run.ridge.prediction())
 
 
 def mlp_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out R-squared after every epoch of the neural regressor's training."""
     from panelcast.models.mlp import history_table
     return history_table(modelling_run(spark, source_dir).network, spark)
 
 
 def mlp_test_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test-split error of the neural regressor."""
     run = modelling_run(spark, source_dir)
     scored = run.split("test").withColumn("prediction", run.network.prediction())
     return metrics.regression_metrics(scored, naming.LABEL, "prediction")
 
 
 def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 15 features whose permutation costs the network most R-squared."""
     run = modelling_run(spark, source_dir)
     sample = importance.bounded_sample(run.split("test").select(*run.roles.frame_columns),
                                        SAMPLE_ROWS, SEED)
@@ -404,6 +458,7 @@ def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stat_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current stat-line table maintained by a streaming ingest of the feed."""
     from panelcast.streaming import ingest
     root = job_dir(spark, source_dir, "streams")
     return ingest.ingest_stat_lines(spark, tables.table_path(source_dir, tables.PLAYER_STATS),
