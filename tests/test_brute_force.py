@@ -128,3 +128,42 @@ def test_schedule_context_matches_brute_force(spark, folder):
     b = _rows(df[got.columns].astype(object).itertuples(index=False, name=None))
     assert len(a) == len(b)
     assert [(x, y) for x, y in zip(a, b) if not all(_same(u, v) for u, v in zip(x, y))][:1] == []
+
+
+def test_ridge_and_projections_match_numpy(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    data = brute_force_build(folder, list(range(2015, 2025)), None, True)
+    run = jobs.modelling_run(spark, folder)
+    feats, label = list(run.roles.features), "next_week_ppr_points"
+    roll3 = [c for c in data.columns if c.endswith("_rolling_3")]
+    complete = data.dropna(subset=list(dict.fromkeys(roll3 + feats + [label])))
+    train = complete[complete["season"].between(2015, 2021)]
+    valid = complete[complete["season"] == 2022]
+    x = train[feats].to_numpy(dtype=float)
+    mean, std = x.mean(axis=0), x.std(axis=0)
+    scale = np.where(std == 0, 1.0, std)
+
+    def fit(alpha):
+        z = (x - mean) / scale
+        zc, y = z - z.mean(axis=0), train[label].to_numpy(dtype=float)
+        w = np.linalg.solve(zc.T @ zc + alpha * np.eye(len(feats)), zc.T @ (y - y.mean()))
+        return lambda df: y.mean() + ((df[feats].to_numpy(dtype=float) - mean) / scale - z.mean(axis=0)) @ w
+
+    models = {a: fit(a) for a in (0.1, 1.0, 10.0)}
+    rmse = {a: float(np.sqrt(np.mean((valid[label].to_numpy() - m(valid)) ** 2))) for a, m in models.items()}
+    best = min(rmse, key=lambda a: (rmse[a], [0.1, 1.0, 10.0].index(a)))
+    assert run.ridge.alpha == best
+    preds = run.ridge_predictions().toPandas()
+    assert len(preds) == len(complete[complete["season"].between(2015, 2024)])
+    # Projections: last regular-season row before 2024 week 6 per player, kept only if complete.
+    prior = data[((data["season"] < 2024) | ((data["season"] == 2024) & (data["week"] < 6)))
+                 & (data["season_type"] == "REG")]
+    prior = prior.sort_values(["player_id", "season", "week", "stat_id"])
+    last = prior.groupby("player_id").tail(1)[["player_id", "stat_id"]]
+    latest = prior.merge(last, on=["player_id", "stat_id"])
+    ok = latest.dropna(subset=list(dict.fromkeys(roll3 + feats)))
+    ok = ok.assign(p=models[best](ok)).sort_values(["p", "player_id"], ascending=[False, True])
+    ok = ok.drop_duplicates("player_id").head(25)
+    got = jobs.weekly_projections(spark, folder).toPandas()
+    assert list(got["player_id"]) == list(ok["player_id"])
+    assert np.allclose(got["pred_next_week_ppr_ridge"], ok["p"], rtol=1e-6, atol=1e-6)
