@@ -80,7 +80,10 @@ def select_model_columns(df: DataFrame, extra: Sequence[str] = (), leading: Sequ
 
 def games_table(schedules: DataFrame | None) -> DataFrame | None:
     """Deduplicated game context, first stored row per game; None if unusable."""
-    if schedules is None or not schema_check.table_ok("schedules", schedules.columns):
+    if schedules is None:
+        return None
+    if not schema_check.table_ok("schedules", schedules.columns):
+        log.warning("schedules lack a game_id column; game context is disabled")
         return None
     try:
         ordered = tables.with_stored_order(schedules)
@@ -98,9 +101,11 @@ def prepare_lines(sources: Sources, position: str | None = "WR") -> DataFrame:
     df = normalize_receiving_columns(df)
     df = enrich.schedule_context(df, games_table(sources.schedules))
     key = naming.first_present(df.columns, naming.PLAYER_KEYS)
-    if "position" not in df.columns and sources.players is not None \
-            and schema_check.table_ok("players", sources.players.columns):
-        df = enrich.position_lookup(df, sources.players, key)
+    if "position" not in df.columns and sources.players is not None:
+        if schema_check.table_ok("players", sources.players.columns):
+            df = enrich.position_lookup(df, sources.players, key)
+        else:
+            log.warning("players lack a usable id or position column; every position is kept")
     if "position" in df.columns and position is not None:
         df = filters.position_filter(df, position)
     df = filters.drop_return_only_rows(df)
@@ -124,6 +129,7 @@ def build_dataset(sources: Sources, position: str | None = "WR",
                                   hot_players(sources.stats, key, hot_rows), blocks)
     opportunity = sources.opportunity
     if opportunity is not None and not schema_check.table_ok("ff_opportunity", opportunity.columns):
+        log.warning("ff_opportunity lacks player_id, season or week; opportunity columns are disabled")
         opportunity = None
     df, picks = enrich.opportunity_join(df, opportunity)
     return select_model_columns(df, picks), picks

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions import naming, scoring
 from panelcast.models import frame, importance, metrics, projection
-from panelcast.models.pipeline import KEY_COLUMNS, ModellingRun
+from panelcast.models.pipeline import ModellingRun
 from panelcast.operators import current, enrich, filters, history
 from panelcast.plans import dataset, exports
 from panelcast.session import work_dir
