@@ -26,11 +26,15 @@ def _read(folder, name):
     return pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def brute_force_build(folder, seasons, min_games, with_opportunity):
+def brute_force_build(folder, seasons, min_games, with_opportunity, positions_from_players=False):
     st = _read(folder, "player_stats")
     st = st[st["season"].isin(seasons)]
     st = st.sort_values(["stat_id", "revision"], ascending=[True, False], kind="stable")
     st = st.drop_duplicates("stat_id", keep="first")
+    if positions_from_players:
+        pairs = _read(folder, "players")[["gsis_id", "position"]].drop_duplicates()
+        st = st.drop(columns="position").merge(pairs, left_on="player_id", right_on="gsis_id",
+                                               how="inner").drop(columns="gsis_id")
     st = st.rename(columns={"receptions": "rec", "receiving_yards": "rec_yds", "receiving_tds": "rec_td"})
     sch = _read(folder, "schedules")
     sch = sch[sch["season"].isin(seasons)].drop_duplicates("game_id", keep="first")
