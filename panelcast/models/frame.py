@@ -10,6 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,25 +98,31 @@ def time_split(df: DataFrame, splits: Sequence[tuple[str, int, int]] = SPLITS) -
 
 
 def _moments(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row: mean ``m<i>`` and population deviation ``s<i>`` of every feature."""
-    aggs = []
-    for i, f in enumerate(features):
-        aggs += [F.avg(F.col(f).cast("double")).alias(f"m{i}"),
-                 F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}")]
-    return train.agg(*aggs)
+    """One row: arrays ``mean`` and ``std_pop`` of the features over complete training rows.
+
+    MLlib's ``Summarizer`` aggregates one vector column (a single compact aggregate however
+    many features there are); population deviations follow from its sample variance and
+    the row count.
+    """
+    vectors = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(features))], outputCol="_v") \
+        .transform(train.select(*[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(features)]))
+    summary = vectors.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("_v")).alias("s"))
+    n = F.col("s.count").cast("double")
+    pop = F.transform(vector_to_array(F.col("s.variance")),
+                      lambda v: F.sqrt(F.greatest(v * (n - F.lit(1.0)) / n, F.lit(0.0))))
+    return summary.select(vector_to_array(F.col("s.mean")).alias("mean"), pop.alias("std_pop"))
 
 
 def standardize_stats(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: mean, population deviation and scale (the deviation, or 1 if it is 0).
 
-    One aggregation over the training rows, unpivoted to one row per feature.
+    One aggregation over the (complete) training rows, unpivoted to one row per feature.
     """
-    wide = _moments(train, features)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.lit(i).alias("_pos"),
-                 F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std_pop"))
-        for i, f in enumerate(features)]))
-    out = wide.select(rows.alias("r")).select("r.*")
+    names = F.array(*[F.lit(f) for f in features])
+    rows = _moments(train, features).select(
+        F.posexplode(F.arrays_zip(F.col("mean").alias("mean"), F.col("std_pop").alias("std_pop"))).alias("_pos", "r"))
+    out = rows.select(F.element_at(names, F.col("_pos") + 1).alias("feature"), "_pos",
+                      F.col("r.mean").alias("mean"), F.col("r.std_pop").alias("std_pop"))
     return (out.withColumn("scale", F.when(F.col("std_pop") == 0, F.lit(1.0)).otherwise(F.col("std_pop")))
             .orderBy("_pos").drop("_pos"))
 
@@ -135,9 +144,9 @@ class Standardizer:
 def fit_standardizer(train: DataFrame, features: Sequence[str]) -> Standardizer:
     """Collect the per-feature statistics (two numbers per feature) to the driver."""
     row = _moments(train, features).first()
-    if row is None or any(row[f"m{i}"] is None for i in range(len(features))):
+    if row is None or row["mean"] is None or not len(row["mean"]):
         raise ValueError("no training rows to standardise")
-    means = tuple(float(row[f"m{i}"]) for i in range(len(features)))
-    std = tuple(float(row[f"s{i}"]) for i in range(len(features)))
+    means = tuple(float(v) for v in row["mean"])
+    std = tuple(float(v) for v in row["std_pop"])
     scales = tuple(1.0 if s == 0 else s for s in std)
     return Standardizer(tuple(features), means, scales, std)

@@ -18,9 +18,10 @@ KEY_COLUMNS = ("stat_id", "player_id", "season", "week")
 class ModellingRun:
     """Model frame and fitted models of one dataset.
 
-    The dataset and the split model frame are checkpointed once (to the session's
-    checkpoint folder), so every fit, score and projection reads them without recomputing
-    the build, and lost executors recompute from durable data.
+    The dataset is checkpointed once (to the session's checkpoint folder), so every fit,
+    score and projection reads it without recomputing the build, and lost executors
+    recompute from durable data. The model frame is a filter and projection of it, cheap
+    to re-derive in each job.
     """
 
     dataset: DataFrame
@@ -36,7 +37,7 @@ class ModellingRun:
 
     @cached_property
     def frame(self) -> DataFrame:
-        return frame.time_split(frame.model_frame(self.data, self.label)).checkpoint(eager=True)
+        return frame.time_split(frame.model_frame(self.data, self.label))
 
     def split(self, name: str) -> DataFrame:
         return self.frame.filter(F.col("split") == name)
