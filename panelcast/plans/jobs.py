@@ -42,6 +42,11 @@ def job_dir(spark: SparkSession, source_dir: str, kind: str) -> str:
     return f"{work_dir(spark)}/{kind}/{source_tag(source_dir)}"
 
 
+def run_dir(spark: SparkSession, source_dir: str, kind: str) -> str:
+    """A folder of this Spark application only: outputs of one run never replace another's."""
+    return f"{job_dir(spark, source_dir, kind)}/{spark.sparkContext.applicationId}"
+
+
 def snapshot_dir(spark: SparkSession, source_dir: str) -> str:
     return job_dir(spark, source_dir, "snapshots")
 
@@ -58,7 +63,7 @@ def _current(spark, source_dir) -> DataFrame:
 
 def current_stat_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current version of every stat line, written as a Parquet table and read back."""
-    path = f"{job_dir(spark, source_dir, 'tables')}/current_stat_lines"
+    path = f"{run_dir(spark, source_dir, 'tables')}/current_stat_lines"
     _current(spark, source_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -243,13 +248,13 @@ def training_dataset_with_opportunity(spark: SparkSession, source_dir: str) -> D
 def train_eval_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training (2021-2024) and evaluation (2025) builds, each written as CSV."""
     return exports.train_eval_export(spark, source_dir, snapshot_dir(spark, source_dir),
-                                     job_dir(spark, source_dir, "exports"))
+                                     run_dir(spark, source_dir, "exports"))
 
 
 def datasets_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """The labelled panel of every stored position, one output folder each."""
     return exports.datasets_by_position(spark, source_dir, snapshot_dir(spark, source_dir),
-                                        f"{job_dir(spark, source_dir, 'exports')}/by_position")
+                                        f"{run_dir(spark, source_dir, 'exports')}/by_position")
 
 
 def sorted_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,7 +271,7 @@ def dataset_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The training dataset written as CSV and read back with its schema."""
     data = training_dataset(spark, source_dir)
-    path = f"{job_dir(spark, source_dir, 'exports')}/training_dataset_csv"
+    path = f"{run_dir(spark, source_dir, 'exports')}/training_dataset_csv"
     csv_sink.write_csv(data, path)
     return csv_sink.read_csv(spark, path, data.schema)
 

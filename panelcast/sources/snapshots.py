@@ -3,13 +3,20 @@
 A build pins its inputs: the first run copies the selected source rows to a snapshot
 folder and every later run reads the snapshot instead of the source, even if the source
 has changed since. Season-scoped tables are named by their season list, sorted and joined
-by ``-`` (a list, not a range: ``[2023, 2021]`` gives ``2021-2023``). Spark writes a
-``_SUCCESS`` marker last, so a folder without it (a stopped write) counts as a miss.
+by ``-`` (a list, not a range: ``[2023, 2021]`` gives ``2021-2023``).
+
+Each write goes to a new ``attempt-*`` folder inside the snapshot folder, and Spark
+writes a ``_SUCCESS`` marker last. The first completed attempt (by name, which starts
+with the write time) is the snapshot; an attempt without the marker (a stopped write)
+is ignored, never deleted. A snapshot folder that itself holds ``_SUCCESS`` (written in
+one piece) is read as it is.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +39,35 @@ def snapshot_path(snapshot_dir: str, name: str, seasons: Iterable[int] | None =
     return f"{snapshot_dir.rstrip('/')}/{snapshot_name(name, seasons)}.parquet"
 
 
+ATTEMPT_PREFIX = "attempt-"
+
+
+def completed_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The folder holding the finished snapshot at ``path``, or None on a miss."""
+    if tables.path_exists(spark, f"{path}/{SUCCESS_MARKER}"):
+        return path
+    for attempt in sorted(tables.list_folders(spark, path)):
+        name = attempt.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith(ATTEMPT_PREFIX) and tables.path_exists(spark, f"{attempt}/{SUCCESS_MARKER}"):
+            return attempt
+    return None
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a snapshot folder holds a finished write."""
-    return tables.path_exists(spark, f"{path}/{SUCCESS_MARKER}")
+    return completed_snapshot(spark, path) is not None
 
 
 def read_through(spark: SparkSession, path: str, fetch: Callable[[], DataFrame]) -> DataFrame:
-    """Return the snapshot at ``path``, writing ``fetch()`` there first on a miss.
+    """Return the snapshot at ``path``, writing ``fetch()`` to a new attempt first on a miss.
 
-    ``fetch`` runs only on a miss. An unfinished folder left by a stopped run is replaced.
+    ``fetch`` runs only on a miss.
     """
-    if not is_complete(spark, path):
-        fetch().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    done = completed_snapshot(spark, path)
+    if done is None:
+        done = f"{path.rstrip('/')}/{ATTEMPT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        fetch().write.mode("errorifexists").parquet(done)
+    return spark.read.parquet(done)
 
 
 def load_source(spark: SparkSession, source_dir: str, snapshot_dir: str, name: str,

@@ -46,6 +46,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     jvm = spark.sparkContext._jvm

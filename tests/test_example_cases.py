@@ -176,3 +176,15 @@ def test_missing_opportunity_source_is_reported_not_fatal(spark, scratch):
     empty_source = f"{scratch}/no_tables"
     assert snapshots.load_ff_opportunity(spark, empty_source, f"{scratch}/snap", [2024]) is None
     assert jobs.snapshot_ff_opportunity(spark, empty_source).count() == 0
+
+
+def test_snapshot_ignores_a_stopped_write(spark, scratch):
+    path = snapshots.snapshot_path(scratch, "stats", [2022])
+    # A made-up partial attempt: part files without the completion marker.
+    spark.createDataFrame([(7,)], "a long").write.parquet(f"{path}/attempt-0-partial")
+    import os
+    os.remove(f"{path}/attempt-0-partial/_SUCCESS")
+    assert not snapshots.is_complete(spark, path)
+    got = snapshots.read_through(spark, path, lambda: spark.createDataFrame([(1,)], "a long"))
+    assert rows(got) == [(1,)] and snapshots.is_complete(spark, path)
+    assert os.path.isdir(f"{path}/attempt-0-partial")
