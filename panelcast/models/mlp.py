@@ -145,20 +145,17 @@ class MLPModel:
 
         return score(F.struct(*[c.alias(f"_x{i}") for i, c in enumerate(self.scaler.columns())]))
 
-    def prediction_from_array(self, raw: Column) -> Column:
-        """Score an array column of unstandardised features (in ``features`` order)."""
+    def prediction_from_columns(self, raw: Sequence[Column]) -> Column:
+        """Score unstandardised feature columns (in ``features`` order)."""
         params = [p.copy() for p in self.params]
         means = np.asarray(self.scaler.means)
         scales = np.asarray(self.scaler.scales)
 
         @F.pandas_udf(T.DoubleType())
-        def score(x: pd.Series) -> pd.Series:
-            if not len(x):
-                return pd.Series([], dtype=np.float64)
-            mat = (np.vstack(x.to_numpy()).astype(np.float64) - means) / scales
-            return pd.Series(predict(params, mat))
+        def score(x: pd.DataFrame) -> pd.Series:
+            return pd.Series(predict(params, (x.to_numpy(dtype=np.float64) - means) / scales))
 
-        return score(raw)
+        return score(F.struct(*[c.alias(f"_r{i}") for i, c in enumerate(raw)]))
 
 
 def _shard_key(seed: int, columns: Sequence[str]) -> Column:
