@@ -30,6 +30,8 @@ EXPLORATION_SEASONS = (2023, 2024)
 PREDICTION_GRID_WIDTH = 2.0
 SAMPLE_ROWS = 800
 SEED = 0
+# Version of the streaming table layout (bucket count, columns); a change starts new state.
+STREAM_LAYOUT = "v1"
 
 
 def source_tag(source_dir: str) -> str:
@@ -465,7 +467,7 @@ def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 def stat_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current stat-line table maintained by a streaming ingest of the feed."""
     from panelcast.streaming import ingest
-    root = job_dir(spark, source_dir, "streams")
+    root = f"{job_dir(spark, source_dir, 'streams')}/{STREAM_LAYOUT}"
     return ingest.ingest_stat_lines(spark, tables.table_path(source_dir, tables.PLAYER_STATS),
                                     f"{root}/current_stat_lines", f"{root}/_checkpoint")
 
