@@ -188,3 +188,31 @@ def test_snapshot_ignores_a_stopped_write(spark, scratch):
     got = snapshots.read_through(spark, path, lambda: spark.createDataFrame([(1,)], "a long"))
     assert rows(got) == [(1,)] and snapshots.is_complete(spark, path)
     assert os.path.isdir(f"{path}/attempt-0-partial")
+
+
+def test_build_fails_naming_a_missing_stat_requirement(spark):
+    from panelcast.sources.schema_check import MissingColumnError
+    stats = spark.createDataFrame([("A", 2024, 1, "WR", 5, 50)],
+                                  "player_id string, season int, week int, position string, rec int, rec_yds int")
+    with pytest.raises(MissingColumnError, match="touchdowns"):
+        dataset.build_dataset(dataset.Sources(stats))
+
+
+def test_enrichment_source_failing_its_check_is_skipped(spark):
+    stats = spark.createDataFrame(
+        [(i, "A", 2024, w, "WR", "g1", "KC", 5, 50, 1, 7) for i, w in enumerate(range(1, 7))],
+        "stat_id long, player_id string, season int, week int, position string, game_id string, "
+        "team string, rec int, rec_yds int, rec_td int, targets int")
+    no_game_id = spark.createDataFrame([("KC", 3.0)], "home_team string, spread_line double")
+    built, _ = dataset.build_dataset(dataset.Sources(stats, no_game_id), min_games=None)
+    assert "is_home" not in built.columns and built.count() == 5
+
+
+def test_schema_check_resolves_aliases(spark):
+    from panelcast.sources.schema_check import check_sources
+    players = spark.createDataFrame([], "gsis_id string, pos string")
+    got = {(r["table_name"], r["requirement"]): (r["resolved_column"], r["ok"])
+           for r in check_sources(spark, {"players": players}).collect()}
+    assert got[("players", "player_key")] == ("gsis_id", True)
+    assert got[("players", "position")] == ("pos", True)
+    assert got[("schedules", "game_id")] == (None, False)

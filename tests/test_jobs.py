@@ -91,3 +91,10 @@ def test_exports_agree_with_the_build(spark, folder):
     alone = dataset.training_dataset(spark, folder, jobs.snapshot_dir(spark, folder), [2025], "WR", None)
     assert rows(evals) == rows(alone)
     assert len(jobs.exploration_view(spark, folder).columns) == 41
+
+
+def test_hot_player_path_builds_the_same_dataset(spark, folder):
+    snap = jobs.snapshot_dir(spark, folder)
+    plain = dataset.training_dataset(spark, folder, snap, hot_rows=None)
+    split = dataset.training_dataset(spark, folder, snap, hot_rows=100, blocks=5)
+    assert rows(split) == rows(plain)
