@@ -93,11 +93,31 @@ def _key_filter(entity: tuple[str, ...], keys: Sequence[tuple]) -> Column:
     return cond
 
 
+# Up to this many hot keys travel as literals in a pushed-down filter; more use a join.
+MAX_LITERAL_KEYS = 10_000
+
+
 def split_by_keys(df: DataFrame, entity: str | Sequence[str], keys: Sequence[tuple]
                   ) -> tuple[DataFrame, DataFrame]:
-    """(rows of other entities, rows of the listed entities); a pushed-down filter."""
-    cond = _key_filter(entity_columns(entity), keys)
-    return df.filter(~cond), df.filter(cond)
+    """(rows of other entities, rows of the listed entities).
+
+    A few keys become a filter; a long list becomes a broadcast key table (it holds at
+    most ``rows / hot_rows`` keys) joined null-safely with anti and semi joins.
+    """
+    cols = entity_columns(entity)
+    if len(keys) <= MAX_LITERAL_KEYS:
+        cond = _key_filter(cols, keys)
+        return df.filter(~cond), df.filter(cond)
+    fields = [df.schema[c] for c in cols]
+    key_table = df.sparkSession.createDataFrame(
+        [tuple(k) for k in keys],
+        ", ".join(f"_hot_{i} {f.dataType.simpleString()}" for i, f in enumerate(fields)))
+    key_table = F.broadcast(key_table)
+    cond = None
+    for i, c in enumerate(cols):
+        term = df[c].eqNullSafe(key_table[f"_hot_{i}"])
+        cond = term if cond is None else cond & term
+    return df.join(key_table, cond, "left_anti"), df.join(key_table, cond, "left_semi")
 
 
 BLOCK = "_blk"

@@ -55,3 +55,14 @@ def test_split_gate_matches_plain(spark):
     plain = history.labelled_gated(df, "player_id", min_games=3)
     split = history.labelled_gated(df, "player_id", min_games=3, hot_keys=keys, blocks=4)
     assert keys and rows(split) == rows(plain)
+
+
+def test_long_hot_key_lists_split_by_join(spark, monkeypatch):
+    df = _panel(spark, 6)
+    keys = sequence.find_hot_keys(df, "player_id", 0)
+    monkeypatch.setattr(sequence, "MAX_LITERAL_KEYS", 1)
+    cool, hot = sequence.split_by_keys(df, "player_id", keys)
+    assert cool.count() == 0 and hot.count() == df.count()
+    plain = history.labelled_history(df, "player_id", min_games=2)
+    split = history.labelled_history(df, "player_id", min_games=2, hot_keys=keys, blocks=3)
+    assert rows(split) == rows(plain)
