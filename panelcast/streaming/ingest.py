@@ -12,17 +12,19 @@ table does not depend on batch boundaries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.plans import maintenance
 from panelcast.sources import tables
 
 
-def ingest_stat_lines(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
-                      buckets: int = maintenance.STAT_BUCKETS, max_files_per_trigger: int | None = None,
-                      once: bool = True) -> DataFrame:
-    """Run the ingest stream (until the available input is consumed when ``once``).
+def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
+                 buckets: int = maintenance.STAT_BUCKETS, max_files_per_trigger: int | None = None,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start the ingest stream and return its query.
 
-    Returns the maintained table.
+    Without ``processing_time`` the stream consumes what is available and stops
+    (``availableNow``); with it, it keeps running and polls the feed at that interval.
     """
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema)
@@ -39,7 +41,14 @@ def ingest_stat_lines(spark: SparkSession, source_path: str, table_path: str, ch
         maintenance.merge_current(batch.sparkSession, table_path, batch, buckets)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
-    query = (writer.trigger(availableNow=True) if once else writer).start()
-    if once:
-        query.awaitTermination()
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def ingest_stat_lines(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
+                      buckets: int = maintenance.STAT_BUCKETS,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume the available feed into the maintained table and return the table."""
+    start_ingest(spark, source_path, table_path, checkpoint_path, buckets,
+                 max_files_per_trigger).awaitTermination()
     return maintenance.read_table(spark, table_path)
