@@ -20,7 +20,7 @@ from panelcast.models import frame, importance, metrics, projection
 from panelcast.models.pipeline import ModellingRun
 from panelcast.operators import current, enrich, filters, history
 from panelcast.plans import dataset, exports
-from panelcast.session import work_dir
+from panelcast.session import hot_rows, work_dir
 from panelcast.sources import csv_sink, schema_check, snapshots, tables
 
 log = logging.getLogger(__name__)
@@ -149,7 +149,7 @@ def _receiver_lines(spark, source_dir) -> tuple[DataFrame, list]:
     """All-season receiver lines with points, and the players hot enough to split."""
     stats = _stats(spark, source_dir)
     lines = dataset.prepare_lines(dataset.Sources(stats), RECEIVER)
-    return lines, dataset.hot_players(stats, "player_id", dataset.DEFAULT_HOT_ROWS)
+    return lines, dataset.hot_players(stats, "player_id", hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
 
 
 def _labelled(spark, source_dir) -> tuple[DataFrame, list]:
@@ -239,12 +239,14 @@ def opportunity_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def training_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """The labelled receiver panel for 2021-2024 with the default gate."""
-    return dataset.training_dataset(spark, source_dir, snapshot_dir(spark, source_dir))
+    return dataset.training_dataset(spark, source_dir, snapshot_dir(spark, source_dir),
+                                    hot_rows=hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
 
 
 def training_dataset_with_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten-season modelling panel, no gate, opportunity joined."""
-    return dataset.training_dataset_with_opportunity(spark, source_dir, snapshot_dir(spark, source_dir))
+    return dataset.training_dataset_with_opportunity(spark, source_dir, snapshot_dir(spark, source_dir),
+                                                     hot_rows=hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
 
 
 def train_eval_export(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,3 +53,17 @@ def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+HOT_ROWS_CONF = "spark.panelcast.hotRows"
+
+
+def hot_rows(spark: SparkSession, default: int | None) -> int | None:
+    """Hot-player threshold for this session: ``spark.panelcast.hotRows`` if set, else ``default``.
+
+    ``off`` disables the split path.
+    """
+    value = spark.conf.get(HOT_ROWS_CONF, None)
+    if value is None or value == "":
+        return default
+    return None if value.lower() == "off" else int(value)

@@ -98,3 +98,15 @@ def test_hot_player_path_builds_the_same_dataset(spark, folder):
     plain = dataset.training_dataset(spark, folder, snap, hot_rows=None)
     split = dataset.training_dataset(spark, folder, snap, hot_rows=100, blocks=5)
     assert rows(split) == rows(plain)
+
+
+def test_session_sets_the_hot_player_threshold(spark, folder):
+    from panelcast.session import HOT_ROWS_CONF, hot_rows
+    assert hot_rows(spark, 7) == 7
+    plain = jobs.training_dataset(spark, folder)
+    spark.conf.set(HOT_ROWS_CONF, "100")
+    try:
+        assert hot_rows(spark, 7) == 100
+        assert rows(jobs.training_dataset(spark, folder)) == rows(plain)
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
