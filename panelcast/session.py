@@ -31,27 +31,17 @@ def build_session(master: str | None = None, app_name: str = "panelcast",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs keep their own tables there.
+    """The shared folder for checkpoints and tables that jobs keep: ``spark.checkpoint.dir``.
 
-    On a cluster this must be storage every executor can reach, so the library never
-    falls back to a machine-local temporary folder.
+    Where the session names none, a folder in the warehouse serves, which every executor
+    reaches too. A machine-local temporary folder is never used.
     """
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    folder = folder or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return folder.rstrip("/")
-
-
-def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, setting ``fallback`` only when none is configured."""
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    folder = folder or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        spark.sparkContext.setCheckpointDir(fallback)
-        folder = fallback
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/panelcast-work"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

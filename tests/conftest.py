@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from panelcast.session import build_session, ensure_work_dir
+from panelcast.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -12,9 +12,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="panelcast-tests-"),
     })
     session.sparkContext.setLogLevel("ERROR")
-    ensure_work_dir(session, tempfile.mkdtemp(prefix="panelcast-tests-"))
     yield session
     session.stop()
 
