@@ -20,8 +20,8 @@ MARGIN = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 def line_hashes(text: Column) -> Column:
     """A hash for each line, null for blank ones; white space at a line's ends is ignored."""
-    line = lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x)))
-    return F.transform(F.split(text, "\n"), line)
+    bare = lambda line: F.trim(line, F.lit(" \t\r"))
+    return F.transform(F.split(text, "\n"), lambda line: F.when(bare(line) != "", F.xxhash64(bare(line))))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
