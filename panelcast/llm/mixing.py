@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Weight at the start and at the end of training, dealt to the sources in turn: 3, 1 and 2 on average.
 SCHEDULES = ((4.0, 2.0), (0.5, 1.5), (2.0, 2.0))
@@ -64,7 +66,7 @@ def mixed(docs: DataFrame, share: float = 1.5, most: int = 2) -> DataFrame:
     target is met to within half a document. Rows that repeat in all three columns are one row
     here and share their positions. A null source is a source; empty documents are never taken.
     """
-    rows = docs.groupBy("doc_id", "source", "size").agg(F.count("*").alias("copies"))
+    rows = stored(docs.groupBy("doc_id", "source", "size").agg(F.count("*").alias("copies")))
     rows = (rows.withColumn("words", F.col("size") * F.col("copies"))
             .withColumn("key", F.xxhash64("doc_id", "size")).withColumn("part", F.pmod("key", F.lit(PARTS))))
     parts = rows.groupBy("source", "part").agg(F.sum("words").alias("words"))
