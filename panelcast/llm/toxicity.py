@@ -10,8 +10,10 @@ Null and empty texts hold no sentence and score 0.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -63,17 +65,20 @@ def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 100, rate: floa
     ``sparsity``, in documents, is how much evidence a feature needs before it counts at all.
     """
     words: dict[str, int] = {}
-    word_of, sentence_of, doc_of = [], [], []
+    word_of, sentence_of, doc_of = array("i"), array("i"), array("i")
     for doc, text in enumerate(texts):
         for sentence in SENTENCE.findall(text or ""):
             found = {words.setdefault(w, len(words)) for w in set(sentence.split())}
             word_of.extend(found)
-            sentence_of.extend([len(doc_of)] * len(found))
+            sentence_of.extend(repeat(len(doc_of), len(found)))
             doc_of.append(doc)
-    features = [word_features(w) for w in words]
-    feature_of = np.fromiter((f for fs in features for f in fs), np.int32)
-    owner_of = np.repeat(np.arange(len(features), dtype=np.int32), [len(fs) for fs in features])
-    word_of, sentence_of, doc_of = (np.array(x, np.int32) for x in (word_of, sentence_of, doc_of))
+    feature_of, owner_of = array("i"), array("i")
+    for word, place in words.items():
+        features = word_features(word)
+        feature_of.extend(features)
+        owner_of.extend(repeat(place, len(features)))
+    arrays = (word_of, sentence_of, doc_of, feature_of, owner_of)
+    word_of, sentence_of, doc_of, feature_of, owner_of = (np.array(x, np.int32) for x in arrays)
     toxic = np.asarray(toxic, float)
     sparsity /= max(len(toxic), 1)
 
@@ -99,14 +104,23 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> ToxicityM
     """A model from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     One in five ids (crc32 of the id modulo 5 is 0) is held out, for measuring. Of the rest, a
-    sample of at most ``max_rows`` labelled rows, chosen by hash, is gathered for the fit. Rows
+    sample of at most ``max_rows`` labelled rows, chosen by hash, is fitted in one task. Rows
     without an id or label teach nothing; without any labelled row every score is near 0.
     """
     labelled = (labels.where(~held_out("doc_id") & F.col("toxic").isNotNull()).select("doc_id", "toxic")
                 .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows))
     sample = (docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "text").limit(max_rows).toPandas())
-    return fit(list(sample["text"]), sample["toxic"].to_numpy(float))
+              .orderBy(F.xxhash64("doc_id"), "text").limit(max_rows).select("text", "toxic"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame(columns=["text", "toxic"]), *batches])
+        model = fit(list(rows["text"]), rows["toxic"].to_numpy(float))
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    fitted = sample.mapInPandas(run, "weights binary, bias double").first()
+    if fitted is None:
+        return fit([], np.array([]))
+    return ToxicityModel(np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
 
 def held_out(doc_id: str) -> Column:
