@@ -64,15 +64,16 @@ def reply_order(messages: DataFrame) -> DataFrame:
                .agg(F.min(F.struct("level", (-F.col("reply_to")).alias("back"))).alias("best"))
                .select("conv_id", "turn", (-F.col("best.back")).alias("reply_to")))
 
-    # Each round doubles the distance that a message's pointer spans, until all reach a beginning.
-    spans = checkpointed(replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")))
-    while True:
-        ahead = spans.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"), F.col("depth").alias("more"))
-        joined = checkpointed(spans.join(ahead, ["conv_id", "thread"], "left"))
-        spans = joined.select("conv_id", "turn", F.coalesce("further", "thread").alias("thread"),
-                              (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if joined.where("further is not null").isEmpty():
-            break
+    # Each round doubles the distance that a message's pointer spans; those at a beginning settle.
+    moving = checkpointed(replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")))
+    spans = moving.limit(0)
+    while not moving.isEmpty():
+        ahead = moving.union(spans).select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"),
+                                           F.col("depth").alias("more"))
+        joined = checkpointed(moving.join(ahead, ["conv_id", "thread"], "left"))
+        spans = spans.union(joined.where("further is null").select("conv_id", "turn", "thread", "depth"))
+        moving = joined.where("further is not null").select(
+            "conv_id", "turn", F.col("further").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"))
     return (parsed.drop("passages").join(replies.join(spans, ["conv_id", "turn"]), ["conv_id", "turn"], "left")
             .select("conv_id", "turn", "role", "text", "reply_to", F.coalesce("thread", "turn").alias("thread"),
                     F.coalesce("depth", F.lit(0)).alias("depth")).orderBy("conv_id", "thread", "turn"))
