@@ -91,7 +91,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    model = train(docs.join(trusted, "doc_id"))
+    # The labels grow with the corpus, so the join is planned as a shuffle at every size.
+    model = train(docs.join(trusted.hint("merge"), "doc_id"))
     scored = stored(docs.select("doc_id", "lang", perplexity(model, spark, F.col("text")).alias("perplexity")))
     good = scored.join(trusted, "doc_id")
     limit = F.percentile_approx("perplexity", F.lit(KEPT_SHARE), F.lit(10_000))
