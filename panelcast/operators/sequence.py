@@ -29,6 +29,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelcast.session import work_dir
+
 WindowColumn = tuple[str, Callable[[WindowSpec], Column]]
 
 
@@ -76,38 +78,13 @@ def find_hot_keys(df: DataFrame, entity: str | Sequence[str], hot_rows: int) ->
     return [tuple(r) for r in rows]
 
 
-def _key_filter(entity: tuple[str, ...], keys: Sequence[tuple]) -> Column:
-    """Null-safe match of the entity columns against the listed key tuples."""
-    if len(entity) == 1:
-        values = [k[0] for k in keys if k[0] is not None]
-        cond = F.col(entity[0]).isin(values) if values else F.lit(False)
-        if any(k[0] is None for k in keys):
-            cond = cond | F.col(entity[0]).isNull()
-        return cond
-    cond = F.lit(False)
-    for key in keys:
-        term = F.lit(True)
-        for name, value in zip(entity, key):
-            term = term & F.col(name).eqNullSafe(F.lit(value))
-        cond = cond | term
-    return cond
-
-
-# Up to this many hot keys travel as literals in a pushed-down filter; more use a join.
-MAX_LITERAL_KEYS = 10_000
-
-
 def split_by_keys(df: DataFrame, entity: str | Sequence[str], keys: Sequence[tuple]
                   ) -> tuple[DataFrame, DataFrame]:
     """(rows of other entities, rows of the listed entities).
 
-    A few keys become a filter; a long list becomes a broadcast key table (it holds at
-    most ``rows / hot_rows`` keys) joined null-safely with anti and semi joins.
+    The keys, at most ``rows / hot_rows``, become a broadcast table joined null-safely.
     """
     cols = entity_columns(entity)
-    if len(keys) <= MAX_LITERAL_KEYS:
-        cond = _key_filter(cols, keys)
-        return df.filter(~cond), df.filter(cond)
     fields = [df.schema[c] for c in cols]
     key_table = df.sparkSession.createDataFrame(
         [tuple(k) for k in keys],
@@ -126,12 +103,16 @@ BLOCK = "_blk"
 def assign_blocks(df: DataFrame, spec: SequenceSpec, blocks: int) -> DataFrame:
     """Range-partition on (entity, order) and tag each row with its block (partition) id.
 
+    The range borders come from a sample, so a second evaluation could draw them elsewhere. The
+    tagged rows are therefore checkpointed: all later steps read the same blocks.
+
     Every block is a contiguous slice of the global order with bounded size, even when a
     single entity fills many blocks. Later filters keep blocks contiguous, so several window
     stages can share one blocking.
     """
+    work_dir(df.sparkSession)
     return (df.repartitionByRange(blocks, *spec.entity, *spec.order)
-            .withColumn(BLOCK, F.spark_partition_id()))
+            .withColumn(BLOCK, F.spark_partition_id()).checkpoint())
 
 
 def block_window(blocked: DataFrame, spec: SequenceSpec) -> DataFrame:

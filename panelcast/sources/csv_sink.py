@@ -7,18 +7,20 @@ Output is a folder of part files with a header line each, strings written verbat
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Stands for a quoted empty field while reading, as Spark takes an empty string for a null.
+EMPTY = "\x00empty\x00"
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
@@ -36,12 +38,17 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
     writer = out.write.mode("overwrite")
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
-    writer.csv(path)
+    writer.option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` back with the result's schema."""
+    """Read a folder written by :func:`write_csv` back with the result's schema.
+
+    Text may hold line breaks, so each part file is read by one task.
+    """
     reader = spark.read.schema(schema)
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.option("mode", "FAILFAST").csv(path)
+    df = reader.option("emptyValue", EMPTY).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    return df.select(*(F.when(F.col(f.name) != EMPTY, F.col(f.name)).when(F.col(f.name).isNotNull(), "").alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema))

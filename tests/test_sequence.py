@@ -57,12 +57,34 @@ def test_split_gate_matches_plain(spark):
     assert keys and rows(split) == rows(plain)
 
 
-def test_long_hot_key_lists_split_by_join(spark, monkeypatch):
+def test_key_lists_with_null_split_by_join(spark):
     df = _panel(spark, 6)
     keys = sequence.find_hot_keys(df, "player_id", 0)
-    monkeypatch.setattr(sequence, "MAX_LITERAL_KEYS", 1)
     cool, hot = sequence.split_by_keys(df, "player_id", keys)
     assert cool.count() == 0 and hot.count() == df.count()
     plain = history.labelled_history(df, "player_id", min_games=2)
     split = history.labelled_history(df, "player_id", min_games=2, hot_keys=keys, blocks=3)
     assert rows(split) == rows(plain)
+
+
+@pytest.mark.parametrize("blocks", [4, 16])
+@pytest.mark.parametrize("min_games", [None, 4])
+def test_one_very_long_player_equals_the_plain_window(spark, blocks, min_games):
+    """One player with 100,000 lines, more than a range partitioning looks at to place its borders."""
+    lines = spark.range(101_000).selectExpr(
+        "IF(id < 100000, 'long', concat('p', id % 50)) AS player_id", "CAST(2012 + id % 13 AS int) AS season",
+        "CAST(1 + id % 17 AS int) AS week", "id AS stat_id",
+        *(f"CAST(pmod(xxhash64(id, {i}), 40) AS {kind}) AS {name}" for i, (name, kind) in enumerate(
+            (("ppr_points", "double"), ("receptions", "int"), ("targets", "int"), ("receiving_yards", "int")))))
+    plain = history.labelled_history(lines, min_games=min_games)
+    split = history.labelled_history(lines, min_games=min_games, hot_keys=[("long",)], blocks=blocks)
+    digest = lambda df: df.selectExpr("count(*)", "bit_xor(xxhash64(*))", "sum(next_week_ppr_points)").first()
+    assert digest(plain)[0] > 100_000 - 50
+    assert digest(split.select(plain.columns)) == digest(plain)
+
+
+def test_thousands_of_hot_pairs(spark):
+    pairs = spark.range(6000).selectExpr("concat('pos', id % 3) AS position", "IF(id = 0, NULL, concat('p', id)) AS player_id")
+    keys = [tuple(r) for r in pairs.limit(5000).collect()]
+    cool, hot = sequence.split_by_keys(pairs, ("position", "player_id"), keys)
+    assert (cool.count(), hot.count()) == (1000, 5000)
