@@ -10,16 +10,16 @@ from tests.conftest import rows
 
 
 def test_ppr_points_example(spark):
-    df = spark.createDataFrame([(5, 80, 1)], "rec long, rec_yds long, rec_td long")
-    assert dataset.add_ppr_points(df).first()["ppr_points"] == 19.0
+    df = spark.createDataFrame([(7, 123, 2)], "rec long, rec_yds long, rec_td long")
+    assert dataset.add_ppr_points(df).first()["ppr_points"] == pytest.approx(31.3)
 
 
 def test_position_filter_keeps_exact_receivers(spark):
-    df = spark.createDataFrame([("WR",), ("RB",), ("WR",), ("QB",)], "position string")
-    assert filters.position_filter(df).count() == 2
+    df = spark.createDataFrame([("WR",), ("wr",), ("TE",), (None,), ("WR ",)], "position string")
+    assert filters.position_filter(df).count() == 1
 
 
-@pytest.mark.parametrize("targets,kick,kept", [(3, 25, True), (0, 25, False), (0, 0, True)])
+@pytest.mark.parametrize("targets,kick,kept", [(1, 61, True), (0, 8, False), (0, 0, True), (2, 0, True)])
 def test_return_only_rows(spark, targets, kick, kept):
     df = spark.createDataFrame([(targets, kick)], "targets long, kickoff_return_yards long")
     assert filters.drop_return_only_rows(df).count() == (1 if kept else 0)
@@ -55,17 +55,17 @@ LABEL_SCHEMA = "player_id string, season long, week long, ppr_points double"
 
 
 def test_labels_within_player(spark):
-    df = spark.createDataFrame([("A", 2024, 1, 10.0), ("A", 2024, 2, 20.0), ("A", 2024, 3, 30.0),
-                                ("B", 2024, 1, 5.0), ("B", 2024, 2, 15.0)], LABEL_SCHEMA)
+    df = spark.createDataFrame([("north", 2019, 17, 3.5), ("south", 2019, 4, 0.0), ("north", 2020, 2, 11.25),
+                                ("south", 2019, 9, -1.0), ("north", 2019, 16, 8.0)], LABEL_SCHEMA)
     out = history.add_next_game_label(df)
     assert rows(out, "player_id", "week", "next_week_ppr_points") == [
-        ("A", 1, 20.0), ("A", 2, 30.0), ("A", 3, None), ("B", 1, 15.0), ("B", 2, None)]
+        ("north", 2, None), ("north", 16, 3.5), ("north", 17, 11.25), ("south", 4, -1.0), ("south", 9, None)]
 
 
 def test_labels_ignore_input_order(spark):
-    df = spark.createDataFrame([("A", 2024, 2, 20.0), ("A", 2024, 1, 10.0)], LABEL_SCHEMA)
+    df = spark.createDataFrame([("north", 2021, 9, 4.5), ("north", 2021, 3, 6.0)], LABEL_SCHEMA)
     out = history.add_next_game_label(df)
-    assert rows(out, "week", "next_week_ppr_points") == [(1, 20.0), (2, None)]
+    assert rows(out, "week", "next_week_ppr_points") == [(3, 4.5), (9, None)]
 
 
 def test_labels_need_keys(spark):
@@ -80,8 +80,8 @@ def test_labels_need_points(spark):
 
 
 def test_drop_rows_without_label(spark):
-    df = spark.createDataFrame([(10.0,), (None,), (5.0,)], "next_week_ppr_points double")
-    assert rows(filters.labelled_rows(df)) == [(5.0,), (10.0,)]
+    df = spark.createDataFrame([(None,), (-2.0,), (0.0,), (None,)], "next_week_ppr_points double")
+    assert rows(filters.labelled_rows(df)) == [(-2.0,), (0.0,)]
 
 
 PANEL = [("A", 1, 5, 50, 0, 7), ("A", 2, 6, 60, 1, 8), ("A", 3, 7, 70, 0, 9), ("A", 4, 8, 80, 1, 10),
