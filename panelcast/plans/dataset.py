@@ -158,14 +158,14 @@ def build_all_positions(sources: Sources, min_games: int | None = DEFAULT_MIN_GA
 def load_sources(spark: SparkSession, source_dir: str, snapshot_dir: str,
                  seasons: Sequence[int], with_opportunity: bool = False,
                  with_players: bool = True) -> Sources:
-    """Season-scoped snapshots of the sources a build reads."""
+    """Season-scoped snapshots of the sources a build reads; only the stat lines must exist."""
     seasons = list(seasons)
+    optional = lambda name, scope: snapshots.if_present(name, spark, source_dir, snapshot_dir, scope)
     return Sources(
         stats=snapshots.load_player_stats(spark, source_dir, snapshot_dir, seasons),
-        schedules=snapshots.load_schedules(spark, source_dir, snapshot_dir, seasons),
-        players=snapshots.load_players(spark, source_dir, snapshot_dir) if with_players else None,
-        opportunity=(snapshots.load_ff_opportunity(spark, source_dir, snapshot_dir, seasons)
-                     if with_opportunity else None),
+        schedules=optional(tables.SCHEDULES, seasons),
+        players=optional(tables.PLAYERS, None) if with_players else None,
+        opportunity=optional(tables.FF_OPPORTUNITY, seasons) if with_opportunity else None,
     )
 
 
@@ -176,8 +176,7 @@ def training_dataset(spark: SparkSession, source_dir: str, snapshot_dir: str,
                      blocks: int | None = None) -> DataFrame:
     """Build the labelled panel from snapshots of ``source_dir``; optionally export CSV.
 
-    With ``with_opportunity`` and a missing opportunity source, the build continues
-    without it (a warning is logged).
+    A missing schedule, player or opportunity table only leaves out what it adds (a warning is logged).
     """
     sources = load_sources(spark, source_dir, snapshot_dir, seasons, with_opportunity)
     df, _ = build_dataset(sources, position, min_games, hot_rows, blocks)

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +32,8 @@ EXPLORATION_SEASONS = (2023, 2024)
 PREDICTION_GRID_WIDTH = 2.0
 SAMPLE_ROWS = 800
 SEED = 0
-# Version of the streaming table layout (bucket count, columns); a change starts new state.
-STREAM_LAYOUT = "v1"
+# Version of the streaming table layout; a change starts new state.
+STREAM_LAYOUT = "v2"
 
 
 def source_tag(source_dir: str) -> str:
@@ -49,6 +51,11 @@ def run_dir(spark: SparkSession, source_dir: str, kind: str) -> str:
     return f"{job_dir(spark, source_dir, kind)}/{spark.sparkContext.applicationId}"
 
 
+def new_output(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A path that no earlier call has used, for an output that later reads depend on."""
+    return f"{run_dir(spark, source_dir, 'exports')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def snapshot_dir(spark: SparkSession, source_dir: str) -> str:
     return job_dir(spark, source_dir, "snapshots")
 
@@ -249,6 +256,16 @@ def training_dataset_with_opportunity(spark: SparkSession, source_dir: str) -> D
                                                      hot_rows=hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
 
 
+def training_dataset_of_present_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training dataset with every enrichment whose source exists, and a report of what is missing.
+
+    The report, the rows of :func:`source_schema_check`, is written beside the job's other outputs.
+    """
+    source_schema_check(spark, source_dir).write.parquet(new_output(spark, source_dir, "source_report"))
+    return dataset.training_dataset(spark, source_dir, snapshot_dir(spark, source_dir), with_opportunity=True,
+                                    hot_rows=hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
+
+
 def train_eval_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training (2021-2024) and evaluation (2025) builds, each written as CSV."""
     return exports.train_eval_export(spark, source_dir, snapshot_dir(spark, source_dir),
@@ -281,9 +298,10 @@ def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which column meets each source requirement, and whether all are met."""
+    """Which column meets each source requirement; an absent table meets none."""
     sources = {name: tables.read_table(spark, source_dir, name)
-               for name in (tables.PLAYER_STATS, tables.PLAYERS, tables.SCHEDULES, tables.FF_OPPORTUNITY)}
+               for name in (tables.PLAYER_STATS, tables.PLAYERS, tables.SCHEDULES, tables.FF_OPPORTUNITY)
+               if tables.path_exists(spark, tables.table_path(source_dir, name))}
     return schema_check.check_sources(spark, sources)
 
 
@@ -314,8 +332,8 @@ def snapshot_injuries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_ff_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pinned opportunity table of 2021-2024; no rows if the source is missing."""
-    snap = snapshots.load_ff_opportunity(spark, source_dir, snapshot_dir(spark, source_dir),
-                                         dataset.DEFAULT_SEASONS)
+    snap = snapshots.if_present(tables.FF_OPPORTUNITY, spark, source_dir, snapshot_dir(spark, source_dir),
+                                dataset.DEFAULT_SEASONS)
     if snap is None:
         log.warning("ff_opportunity is missing under %s; returning no rows", source_dir)
         return spark.createDataFrame([], tables.FF_OPPORTUNITY_SCHEMA)

@@ -72,15 +72,35 @@ def read_through(spark: SparkSession, path: str, fetch: Callable[[], DataFrame])
 
 def load_source(spark: SparkSession, source_dir: str, snapshot_dir: str, name: str,
                 seasons: Iterable[int] | None = None) -> DataFrame:
-    """Season-scoped (or whole) snapshot of source table ``name``."""
+    """Season-scoped (or whole) snapshot of source table ``name``.
+
+    The schedule keeps its stored order, as the first stored row of a game is the one that counts.
+    """
     seasons = None if seasons is None else list(seasons)
 
     def fetch() -> DataFrame:
-        return tables.in_seasons(tables.read_table(spark, source_dir, name), seasons)
+        source = tables.read_table(spark, source_dir, name)
+        if name != tables.SCHEDULES:
+            return tables.in_seasons(source, seasons)
+        ordered = tables.in_seasons(tables.with_stored_order(source), seasons)
+        return ordered.orderBy("_file", "_row").select(*source.columns)
 
     return read_through(spark, snapshot_path(snapshot_dir, name, seasons), fetch)
 
 
+def if_present(name: str, spark: SparkSession, source_dir: str, snapshot_dir: str,
+               seasons: Iterable[int] | None = None) -> DataFrame | None:
+    """Snapshot of an optional source; None (with a warning) if neither source nor snapshot exists.
+
+    Only absence is tolerated; any other error propagates.
+    """
+    if not is_complete(spark, snapshot_path(snapshot_dir, name, seasons)) and not tables.path_exists(
+            spark, tables.table_path(source_dir, name)):
+        log.warning("source %s is missing; what it adds is left out", name)
+        return None
+    return load_source(spark, source_dir, snapshot_dir, name, seasons)
+
+
 def load_player_stats(spark, source_dir, snapshot_dir, seasons):
     return load_source(spark, source_dir, snapshot_dir, tables.PLAYER_STATS, seasons)
 
@@ -97,15 +117,5 @@ def load_injuries(spark, source_dir, snapshot_dir, seasons):
     return load_source(spark, source_dir, snapshot_dir, tables.INJURIES, seasons)
 
 
-def load_ff_opportunity(spark: SparkSession, source_dir: str, snapshot_dir: str,
-                        seasons: Iterable[int]) -> DataFrame | None:
-    """Optional expected-opportunity snapshot; None (with a warning) if the source is missing.
-
-    Only a missing source disables the enrichment; any other error propagates.
-    """
-    path = snapshot_path(snapshot_dir, tables.FF_OPPORTUNITY, seasons)
-    if not is_complete(spark, path) and not tables.path_exists(
-            spark, tables.table_path(source_dir, tables.FF_OPPORTUNITY)):
-        log.warning("ff_opportunity source is missing; opportunity enrichment is disabled")
-        return None
-    return load_source(spark, source_dir, snapshot_dir, tables.FF_OPPORTUNITY, seasons)
+def load_ff_opportunity(spark, source_dir, snapshot_dir, seasons):
+    return if_present(tables.FF_OPPORTUNITY, spark, source_dir, snapshot_dir, seasons)

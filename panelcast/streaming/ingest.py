@@ -1,9 +1,8 @@
 """Streaming ingest of stat lines into the maintained current stat-line table.
 
 New Parquet files of the stat-line feed are read as a stream; every micro-batch is merged
-into the bucketed current table (:func:`panelcast.plans.maintenance.merge_current`), so
-the table is written after each batch and holds, per ``stat_id``, the highest revision
-seen so far. No row is too late: there is no watermark, and a higher revision that
+into the current table (:func:`panelcast.plans.maintenance.merge_current`), which appends
+what the batch changes, so the table gives, per ``stat_id``, the highest revision seen so far. No row is too late: there is no watermark, and a higher revision that
 arrives before a lower one still wins. Progress lives in the stream's checkpoint; since
 merges are idempotent, a batch replayed after a restart changes nothing, and the final
 table does not depend on batch boundaries.
@@ -19,7 +18,7 @@ from panelcast.sources import tables
 
 
 def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
-                 buckets: int = maintenance.STAT_BUCKETS, max_files_per_trigger: int | None = None,
+                 max_files_per_trigger: int | None = None,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest stream and return its query.
 
@@ -38,7 +37,7 @@ def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpo
         stream = reader.parquet(source_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        maintenance.merge_current(batch.sparkSession, table_path, batch, buckets)
+        maintenance.merge_current(batch.sparkSession, table_path, batch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -46,9 +45,7 @@ def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpo
 
 
 def ingest_stat_lines(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
-                      buckets: int = maintenance.STAT_BUCKETS,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the available feed into the maintained table and return the table."""
-    start_ingest(spark, source_path, table_path, checkpoint_path, buckets,
-                 max_files_per_trigger).awaitTermination()
-    return maintenance.read_table(spark, table_path)
+    start_ingest(spark, source_path, table_path, checkpoint_path, max_files_per_trigger).awaitTermination()
+    return maintenance.read_current_table(spark, table_path)
