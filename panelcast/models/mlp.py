@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,9 @@ FIT_SCHEMA = T.StructType([
     T.StructField("history", T.ArrayType(T.ArrayType(T.DoubleType()))),
 ])
 
+SAVED_SCHEMA = ("features array<string>, means array<double>, scales array<double>, std_pop array<double>, "
+                "hidden array<int>, weights binary")
+
 
 @dataclass(frozen=True)
 class MLPConfig:
@@ -158,6 +161,23 @@ class MLPModel:
         return score(F.struct(*[c.alias(f"_r{i}") for i, c in enumerate(raw)]))
 
 
+def save_network(model: MLPModel, spark: SparkSession, path: str) -> None:
+    """Write the weights, the feature order and the standardisation as a one-row table."""
+    scaler = model.scaler
+    row = (list(scaler.features), *(list(map(float, v)) for v in (scaler.means, scaler.scales, scaler.std_pop)),
+           list(model.config.hidden), pack(model.params))
+    spark.createDataFrame([row], SAVED_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def load_network(spark: SparkSession, path: str) -> MLPModel:
+    """A network written by :func:`save_network`, ready to score."""
+    row = spark.read.parquet(path).first()
+    scaler = Standardizer(*(tuple(row[c]) for c in ("features", "means", "scales", "std_pop")))
+    config = MLPConfig(hidden=tuple(row["hidden"]))
+    shapes = init_params(layer_sizes(len(scaler.features), config.hidden), config.seed)
+    return MLPModel(scaler, unpack(row["weights"], shapes), config)
+
+
 def _shard_key(seed: int, columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
 

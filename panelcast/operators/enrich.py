@@ -30,14 +30,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def schedule_dedupe(schedules: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
-    """One row per game: the first in stored order, narrowed to the context columns.
+def schedule_dedupe(schedules: DataFrame, order: Sequence[str] | None = None,
+                    columns: Sequence[str] = naming.SCHEDULE_CONTEXT_COLUMNS) -> DataFrame:
+    """One row per game: the first in stored order, narrowed to ``columns``.
 
     ``order`` names the columns giving stored order; by default the file path and row
     index added by :func:`panelcast.sources.tables.with_stored_order`. Without them the
     remaining columns order the copies, which only matters when copies disagree.
     """
-    keep = naming.present(schedules, naming.SCHEDULE_CONTEXT_COLUMNS)
+    keep = naming.present(schedules, columns)
     if order is None:
         order = [c for c in SCHEDULE_DEDUPE_ORDER if c in schedules.columns]
         if not order:

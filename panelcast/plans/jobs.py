@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from panelcast.functions import naming, scoring
 from panelcast.models import frame, importance, metrics, projection
 from panelcast.models.pipeline import ModellingRun
-from panelcast.operators import current, enrich, filters, history
+from panelcast.operators import context, current, enrich, filters, history
 from panelcast.plans import dataset, exports
 from panelcast.session import hot_rows, work_dir
 from panelcast.sources import csv_sink, schema_check, snapshots, tables
@@ -219,6 +219,31 @@ def games_per_player_season(spark: SparkSession, source_dir: str) -> DataFrame:
                                            dataset.DEFAULT_MIN_GAMES)
 
 
+# ---------------------------------------------------------------- context of a game
+
+def opponent_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each receiver game's opponent recently allowed to receivers."""
+    return context.opponent_context(_receiver_lines(spark, source_dir)[0])
+
+
+def team_offense_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The recent passing and rushing volume of each receiver's team."""
+    return context.team_offense_context(_receiver_lines(spark, source_dir)[0], _current(spark, source_dir))
+
+
+def injury_report_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The injury and practice status of each receiver game as known before kickoff."""
+    schedules = tables.with_stored_order(tables.read_table(spark, source_dir, tables.SCHEDULES))
+    games = enrich.schedule_dedupe(schedules, columns=("game_id", "gameday", "gametime"))
+    return context.injury_report_features(_receiver_lines(spark, source_dir)[0], games,
+                                          tables.read_table(spark, source_dir, tables.INJURIES))
+
+
+def injury_status_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How receivers score under each injury status, against their own recent games."""
+    return context.injury_status_effect(labelled_panel(spark, source_dir), injury_report_features(spark, source_dir))
+
+
 # ---------------------------------------------------------------- opportunity
 
 PICK_SCHEMA = T.StructType([T.StructField("ordinal", T.IntegerType(), False),
@@ -484,6 +509,68 @@ def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return importance.permutation_importance(run.network, sample, naming.LABEL, repeats=5, seed=SEED)
 
 
+def _kept(df: DataFrame, source_dir: str, name: str) -> DataFrame:
+    """``df`` written as an output of its own and read back."""
+    path = new_output(df.sparkSession, source_dir, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def ridge_projection_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weekly projections of 2024 replayed for every week and scored; each one is written out."""
+    from panelcast.models import studies
+    run = modelling_run(spark, source_dir)
+    stats = snapshots.load_player_stats(spark, source_dir, snapshot_dir(spark, source_dir), dataset.MODELLING_SEASONS)
+    hot = dataset.hot_players(stats, "player_id", hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
+    games = studies.next_games(dataset.prepare_lines(dataset.Sources(stats), RECEIVER), hot)
+    replayed = studies.replayed_projections(run.data, games, run.ridge.prediction(), projection.TARGET_SEASON)
+    return studies.backtest(_kept(replayed, source_dir, "replayed_projections"))
+
+
+def projection_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranges around the ridge forecasts, calibrated on validation rows, and their coverage of test rows."""
+    from panelcast.models import studies
+    scored = _kept(modelling_run(spark, source_dir).ridge_predictions(), source_dir, "ridge_predictions")
+    offsets = studies.residual_offsets(scored.where("split = 'validation'"))
+    ranged = studies.intervals(scored.where("split = 'test'"), offsets)
+    return studies.coverage(_kept(ranged, source_dir, "projection_intervals"))
+
+
+def context_feature_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether opponent, team and injury context improves the ridge forecast."""
+    from panelcast.models import studies
+    run = modelling_run(spark, source_dir)
+    rows, added = run.frame, []
+    for found in (opponent_context(spark, source_dir), team_offense_context(spark, source_dir)):
+        added.append([c for c in found.columns if "_rolling_" in c])
+        rows = rows.join(found.select("stat_id", *added[-1]), "stat_id")
+    statuses = ["report_status", "practice_status"]
+    rows = rows.join(injury_report_features(spark, source_dir).select("stat_id", *statuses), "stat_id")
+    return studies.context_study(spark, rows.checkpoint(), run.roles.features, *added, statuses)
+
+
+def boosted_trees_training_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error per split of gradient-boosted trees; the fitted model is saved for later scoring."""
+    from panelcast.models import studies
+    run = modelling_run(spark, source_dir)
+    rows = studies.feature_vectors(run.frame, run.roles.features).select("split", naming.LABEL, "features")
+    model = studies.fit_boosted_trees(rows.where("split = 'train'"), rows.where("split = 'validation'"))
+    model.save(new_output(spark, source_dir, "boosted_trees"))
+    return metrics.regression_metrics(model.transform(rows), naming.LABEL, "prediction")
+
+
+def saved_network_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2025 season scored by the neural regressor as saved, from that season's rows alone."""
+    from panelcast.models import mlp
+    path = new_output(spark, source_dir, "network")
+    mlp.save_network(modelling_run(spark, source_dir).network, spark, path)
+    rows = dataset.training_dataset(spark, source_dir, snapshot_dir(spark, source_dir), exports.EVAL_SEASONS, RECEIVER,
+                                    None, with_opportunity=True, hot_rows=hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
+    return frame.complete_cases(rows).select(
+        "stat_id", "player_id", "season", "week", naming.LABEL,
+        mlp.load_network(spark, path).prediction().alias("prediction"))
+
+
 def stat_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current stat-line table maintained by a streaming ingest of the feed."""
     from panelcast.streaming import ingest
