@@ -1,100 +1,115 @@
 """Text quality as the perplexity of a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of letter trigrams. All trusted text is
-counted, each task sending one sum per trigram. Letters fall into 128 classes, so the counts and
-the probabilities made of them have a fixed greatest size, whatever the corpus, and every task can
-hold them.
-
-A document is kept if its perplexity is at most that of nearly all trusted documents in its language.
+The model is an interpolated modified Kneser-Ney model of word pairs. Counts and probabilities stay
+tables at every size: a text is scored by joining its words and pairs with them. That works because
+log probabilities add up. A pair that was never seen costs what its first word leaves for new
+pairs times the commonness of its second word; one that was seen gains a sum on top. So each word and
+each pair has one weight, and a text's log likelihood is the sum of the weights it meets.
+
+A document is kept if its perplexity is at most that of nearly all trusted documents in its
+language which the model has not learnt from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.storage import stored
 
-CLASSES = 128
-SHAPE = (CLASSES,) * 3
 KEPT_SHARE = 0.99
+SPACE, WORD = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
+
 
+@dataclass
+class LanguageModel:
+    """``weights(gram, weight)`` of words and pairs, and the log probability of a word never seen."""
 
-def letter_classes(text: str) -> np.ndarray:
-    """The class of each code point: ASCII stands for itself, white space is one class, others share 31."""
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    classes = np.where(points < CLASSES, points, 1 + points % 31)
-    return np.where((points >= 9) & (points <= 13), 32, classes)
+    weights: DataFrame
+    unseen: float
 
 
-def trigrams(text: str) -> np.ndarray:
-    """One number for each letter with the two before it; a text starts after two spaces."""
-    letters = np.concatenate([[32, 32], letter_classes(text)])
-    return (letters[:-2] * CLASSES + letters[1:-1]) * CLASSES + letters[2:]
+def words(text: Column) -> Column:
+    """The hashes of a text's words, in order; 0 stands before the first one and after the last."""
+    found = F.filter(F.split(text, SPACE), lambda word: word != "")
+    return F.concat(F.array(F.lit(0)), F.transform(found, lambda word: F.xxhash64(word)), F.array(F.lit(0)))
 
 
-def smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis: discounted counts, and the rest dealt out as ``lower`` says."""
-    n = np.array([(counts == i).sum() for i in range(1, 5)], float)
-    share = n[0] / max(n[0] + 2 * n[1], 1)
-    discounts = [0.0] + [i - (i + 1) * share * n[i] / n[i - 1] if n[i - 1] else i / 2 for i in (1, 2, 3)]
-    discount = np.clip(discounts, 0.0, [0, 1, 2, 3])[np.minimum(counts, 3)]
-    total = counts.sum(-1, keepdims=True)
-    held = (counts - discount + discount.sum(-1, keepdims=True) * lower) / np.maximum(total, 1)
-    return np.where(total > 0, held, lower)
+def pairs(hashes: Column) -> Column:
+    """``struct(before, word)`` for each word and for the end of the text."""
+    length = F.size(hashes) - 1
+    return F.zip_with(F.slice(hashes, 1, length), F.slice(hashes, 2, length),
+                      lambda before, word: F.struct(before.alias("before"), word.alias("word")))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """P(third | first, second) from trigram counts; shorter contexts count distinct letters before."""
-    pairs = (counts > 0).sum(0)
-    single = smoothed((pairs > 0).sum(0), np.full(CLASSES, 1 / CLASSES))
-    return smoothed(counts, smoothed(pairs, single))
+def discount(counts: DataFrame, n: str) -> Column:
+    """What modified Kneser-Ney takes off a count, by how many counts are 1, 2, 3 and 4."""
+    of = [x or 0 for x in counts.agg(*(F.count_if(F.col(n) == i) for i in range(1, 5))).first()]
+    share = of[0] / max(of[0] + 2 * of[1], 1)
+    # Small corpora lack some counts; half of each count then serves.
+    off = [i - (i + 1) * share * of[i] / of[i - 1] if of[i - 1] and of[i] else i / 2 for i in (1, 2, 3)]
+    off = [min(max(d, 0.1), i - 0.1) for i, d in enumerate(off, 1)]
+    return F.when(F.col(n) == 1, off[0]).when(F.col(n) == 2, off[1]).otherwise(off[2])
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """Log probabilities of every trigram, from all rows of ``texts(text)``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES ** 3, np.int64)
-        for rows in batches:
-            for text in rows["text"]:
-                found, times = np.unique(trigrams(text), return_counts=True)
-                total[found] += times
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"trigram": found, "times": total[found]})
+def train(texts: DataFrame) -> LanguageModel:
+    """A model of all rows of ``texts(text)``; null texts teach nothing."""
+    seen = (texts.where("text is not null").select(words(F.col("text")).alias("words"))
+            .select(F.explode(pairs(F.col("words"))).alias("pair")))
+    counts = stored(seen.groupBy("pair.before", "pair.word").agg(F.count("*").alias("n")))
+    off = discount(counts, "n")
+    before = counts.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(off) / F.sum("n")).alias("spare"))
 
-    sums = (texts.where("text is not null").select("text").mapInPandas(count, "trigram long, times long")
-            .groupBy("trigram").agg(F.sum("times").alias("times")).toPandas())
-    counts = np.zeros(CLASSES ** 3, np.int64)
-    counts[sums["trigram"].to_numpy(np.int64)] = sums["times"]
-    return np.log(kneser_ney(counts.reshape(SHAPE))).astype(np.float32).ravel()
+    # A word is as common as the number of different words it follows.
+    common = stored(counts.groupBy("word").agg(F.count("*").alias("n")))
+    off_word = discount(common, "n")
+    total, spare, known = common.agg(F.sum("n"), F.sum(off_word), F.count("*")).first()
+    unseen = (spare or 1) / (total or 1) / (known + 1)
+    common = common.select("word", ((F.col("n") - off_word) / F.lit(total or 1) + unseen).alias("common"))
 
+    # Every word of the counts both precedes and follows another, as texts begin and end with 0.
+    by_word = stored(common.join(before, F.col("word") == F.col("before")).select("word", "common", "total", "spare"))
+    first = by_word.select(F.col("word").alias("before"), "total", "spare")
+    second = by_word.select("word", "common")
+    new = F.col("spare") * F.col("common")
+    gain = F.log(((F.col("n") - off) / F.col("total") + new) / new)
+    weights = (counts.join(first, "before").join(second, "word")
+               .select(F.xxhash64("before", "word").alias("gram"), gain.alias("weight")))
+    return LanguageModel(stored(weights.union(by_word.select("word", F.log(new / unseen)))), math.log(unseen))
 
-def perplexity(model: np.ndarray, spark: SparkSession, text: Column) -> Column:
-    """Perplexity per letter; null for null and empty texts."""
-    shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.exp(-shared.value[trigrams(t)].mean(dtype=float)) if t else None for t in texts], dtype=float)
-    return F.nanvl(run(text), F.lit(None).cast("double"))
+def perplexity(model: LanguageModel, texts: DataFrame) -> DataFrame:
+    """``(key, perplexity)``, per word, for each distinct ``key`` of ``texts(key, text)`` with any word.
+
+    Rows with equal keys must have equal texts; they count as one.
+    """
+    hashes = texts.where(F.col("text").rlike(WORD)).select("key", words(F.col("text")).alias("words"))
+    # The 0 at the start is the same event as that at the end, so words and pairs are equally many.
+    grams = F.concat(F.slice("words", 2, F.size("words") - 1),
+                     F.transform(pairs(F.col("words")), lambda pair: F.xxhash64(pair["before"], pair["word"])))
+    met = hashes.select("key", F.explode(grams).alias("gram")).join(model.weights, "gram", "left")
+    mean = 2 * F.avg(F.coalesce("weight", F.lit(0.0))) + model.unseen
+    return met.groupBy("key").agg(F.exp(-mean).alias("perplexity"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's perplexity, its language's limit and whether it is within it.
 
-    Documents labelled as good are the trusted text. A language without any has the limit of all
-    languages together; documents without text are not kept.
+    Documents labelled as good are the trusted text. One in five of them is kept from the model
+    and sets the limits. A language without any has the limit of all languages together;
+    documents without words are not kept.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
+    measures = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     # The labels grow with the corpus, so the join is planned as a shuffle at every size.
-    model = train(docs.join(trusted.hint("merge"), "doc_id"))
-    scored = stored(docs.select("doc_id", "lang", perplexity(model, spark, F.col("text")).alias("perplexity")))
-    good = scored.join(trusted, "doc_id")
+    model = train(docs.join(trusted.where(~measures).hint("merge"), "doc_id"))
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    scored = stored(docs.select("doc_id", "lang", "key").join(perplexity(model, docs), "key", "left").drop("key"))
+    good = scored.join(trusted.where(measures), "doc_id")
     limit = F.percentile_approx("perplexity", F.lit(KEPT_SHARE), F.lit(10_000))
     by_lang = good.groupBy(F.col("lang").alias("of_lang")).agg(limit.alias("lang_limit"))
     return (scored.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left").crossJoin(good.agg(limit.alias("all_limit")))

@@ -1,35 +1,66 @@
+import math
 import random
-
-import numpy as np
-from pyspark.sql import functions as F
+from collections import Counter
 
 from panelcast.llm import quality
 from tests.llm.odd_documents import documents
 
+WORDS = "the small river runs under an old stone bridge".split()
+
+
+def scores(spark, model, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    return {r.key: r.perplexity for r in quality.perplexity(model, rows).collect()}
+
+
+def discounts(counts):
+    """Modified Kneser-Ney discounts of the counts 1, 2 and 3 or more."""
+    n = Counter(counts)
+    share = n[1] / max(n[1] + 2 * n[2], 1)
+    off = [i - (i + 1) * share * n[i + 1] / n[i] if n[i] and n[i + 1] else i / 2 for i in (1, 2, 3)]
+    return [0] + [min(max(d, 0.1), i - 0.1) for i, d in enumerate(off, 1)]
+
+
+def test_perplexity_equals_a_direct_computation(spark):
+    random.seed(1)
+    texts = [" ".join(random.choices(WORDS, weights=range(1, 10), k=random.randint(1, 12))) for _ in range(60)]
+    events = lambda text: zip(["", *text.split()], [*text.split(), ""])
+    counts = Counter(pair for text in texts for pair in events(text))
+    kinds = Counter(word for _, word in counts)
+    off, off_word = discounts(counts.values()), discounts(kinds.values())
+    unseen = sum(off_word[min(n, 3)] for n in kinds.values()) / len(counts) / (len(kinds) + 1)
+
+    def probability(before, word):
+        common = (kinds[word] - off_word[min(kinds[word], 3)]) / len(counts) + unseen
+        after = [n for (first, _), n in counts.items() if first == before]
+        if not after:
+            return common
+        n = counts[before, word]
+        return (n - off[min(n, 3)] + sum(off[min(i, 3)] for i in after) * common) / sum(after)
 
-def test_probabilities_sum_to_one():
-    rng = np.random.default_rng(1)
-    counts = np.zeros(quality.SHAPE, np.int64)
-    np.add.at(counts, tuple(rng.integers(60, 90, (3, 5000))), 1)
-    model = quality.kneser_ney(counts)
-    assert np.allclose(model.sum(-1), 1) and (model > 0).all()
-    assert np.allclose(quality.kneser_ney(np.zeros(quality.SHAPE, np.int64)), 1 / quality.CLASSES)
+    known = ["", *WORDS]
+    assert all(math.isclose(sum(probability(a, b) for b in [*known, "new"]), 1) for a in [*known, "new"])
+    model = quality.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    asked = texts[:5] + ["the new river", "entirely new", "stone stone  stone\tthe\n"]
+    found = scores(spark, model, asked)
+    for key, text in enumerate(asked):
+        logs = [math.log(probability(*pair)) for pair in events(text)]
+        assert math.isclose(found[key], math.exp(-sum(logs) / len(logs)), rel_tol=1e-9)
 
 
 def test_noise_is_less_likely_than_trusted_text(spark):
     random.seed(2)
-    words = "the small river runs under an old stone bridge".split()
-    texts = [" ".join(random.choices(words, k=30)) for _ in range(200)]
+    texts = [" ".join(random.choices(WORDS, k=30)) for _ in range(200)]
     model = quality.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5))
     noise = ["".join(random.sample(t, len(t))) for t in texts] + [t.upper() for t in texts]
-    rows = spark.createDataFrame([(t, i >= 200) for i, t in enumerate(texts + noise)], "text string, noise boolean")
-    scores = rows.withColumn("p", quality.perplexity(model, spark, F.col("text"))).groupBy("noise").agg(F.min("p"), F.max("p"))
-    found = {r[0]: r[1:] for r in scores.collect()}
-    assert found[False][1] < found[True][0]
+    found = scores(spark, model, texts + noise)
+    assert max(found[i] for i in range(200)) < min(found[i] for i in range(200, 600))
 
 
 def test_odd_documents(spark):
-    model = quality.train(documents(spark))
-    scores = documents(spark).select("text", quality.perplexity(model, spark, F.col("text")).alias("p")).collect()
-    assert all((r.p is None) == (not r.text) for r in scores)
-    assert quality.train(documents(spark, [])).shape == (quality.CLASSES ** 3,)
+    rows = documents(spark).selectExpr("xxhash64(doc_id, text) as key", "text")
+    asked = {r.key for r in rows.collect() if r.text and r.text.strip()}
+    for texts in (documents(spark), documents(spark, [])):
+        found = quality.perplexity(quality.train(texts), rows).collect()
+        assert {r.key for r in found} == asked and len(found) == len(asked)
+        assert all(r.perplexity > 0 for r in found)
