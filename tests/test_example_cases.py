@@ -36,19 +36,20 @@ def test_receiver_view_drops_unlisted_columns(spark):
     assert receiver_view(df).columns == ["player_id", "targets"]
 
 
-def test_normalize_renames(spark):
-    df = spark.createDataFrame([(5, 80, 1)], "receptions long, receiving_yards long, receiving_tds long")
-    assert dataset.normalize_receiving_columns(df).columns == ["rec", "rec_yds", "rec_td"]
+def test_long_receiving_names_become_short_and_keep_their_values(spark):
+    df = spark.createDataFrame([("Ito", 11, 3, -4)], "player_name string, receiving_tds int, receptions int, receiving_yards int")
+    out = dataset.normalize_receiving_columns(df)
+    assert out.select("player_name", "rec", "rec_yds", "rec_td").first() == ("Ito", 3, -4, 11)
 
 
-def test_normalize_keeps_existing_short_name(spark):
-    df = spark.createDataFrame([(5, 5)], "receptions long, rec long")
-    assert dataset.normalize_receiving_columns(df).columns == ["receptions", "rec"]
+def test_a_short_name_in_use_is_never_overwritten(spark):
+    df = spark.createDataFrame([(12, 140)], "receiving_yards int, rec_yds int")
+    assert dataset.normalize_receiving_columns(df).first().asDict() == {"receiving_yards": 12, "rec_yds": 140}
 
 
-def test_first_present():
-    assert first_present(["gsis_id", "player_id"], ["player_id", "gsis_id"]) == "player_id"
-    assert first_present(["foo"], ["player_id", "gsis_id"]) is None
+def test_first_present_follows_the_order_of_preference():
+    assert first_present({"c", "b"}, ["a", "b", "c"]) == "b"
+    assert first_present([], ["a"]) is None
 
 
 LABEL_SCHEMA = "player_id string, season long, week long, ppr_points double"
@@ -84,91 +85,64 @@ def test_drop_rows_without_label(spark):
     assert rows(filters.labelled_rows(df)) == [(-2.0,), (0.0,)]
 
 
-PANEL = [("A", 1, 5, 50, 0, 7), ("A", 2, 6, 60, 1, 8), ("A", 3, 7, 70, 0, 9), ("A", 4, 8, 80, 1, 10),
-         ("A", 5, 9, 90, 0, 11), ("B", 1, 3, 30, 0, 5), ("B", 2, 4, 40, 0, 6)]
-
-
-def test_end_to_end_build(spark, scratch):
+def test_build_from_stat_lines_to_labelled_rows(spark):
+    # One catch and no touchdown in each game, so a game scores 1 + yards / 10.
+    yards = {"long": [0, 30, 60, 0, 90, 120], "short": [10, 10]}
     stats = spark.createDataFrame(
-        [(p, 2024, w, "WR", r, y, t, tg) for p, w, r, y, t, tg in PANEL],
-        "player_id string, season long, week long, position string, rec long, rec_yds long, "
-        "rec_td long, targets long")
-    players = spark.createDataFrame([], "gsis_id string, position string")
-    built, _ = dataset.build_dataset(dataset.Sources(stats, None, players))
-    got = rows(built, "player_id", "week", "ppr_points", "ppr_points_prev_week",
-               "ppr_points_rolling_3", "ppr_points_minus_roll3", "next_week_ppr_points")
-    assert got == [("A", 1, 10.0, None, None, None, 18.0), ("A", 2, 18.0, 10.0, 10.0, 0.0, 14.0),
-                   ("A", 3, 14.0, 18.0, 14.0, 4.0, 22.0), ("A", 4, 22.0, 14.0, 14.0, 0.0, 18.0)]
-    assert built.columns[-1] == "next_week_ppr_points"
-
-
-SCHEDULE = [("g1", "KC", "SF", -3.0, 48.5, "outdoors"), ("g2", "DAL", "KC", 2.5, 44.0, "dome")]
-SCHEDULE_SCHEMA = ("game_id string, home_team string, away_team string, spread_line double, "
-                   "total_line double, roof string")
-
-
-def test_schedule_context(spark):
-    facts = spark.createDataFrame([(1, "g1", "KC"), (2, "g1", "SF"), (3, "g2", "KC")],
-                                  "id int, game_id string, team string")
-    games = enrich.schedule_dedupe(spark.createDataFrame(SCHEDULE, SCHEDULE_SCHEMA))
-    out = enrich.schedule_context(facts, games)
-    assert rows(out, "id", "is_home", "is_dome", "spread_line") == [
-        (1, 1, 0, -3.0), (2, 0, 0, -3.0), (3, 0, 1, 2.5)]
-
-
-def test_schedule_context_without_game_id(spark):
-    facts = spark.createDataFrame([("KC",)], "team string")
-    games = enrich.schedule_dedupe(spark.createDataFrame(SCHEDULE, SCHEDULE_SCHEMA))
-    assert enrich.schedule_context(facts, games).columns == ["team"]
-
-
-OPP_SCHEMA = ("player_id string, season long, week long, expected_yards double, "
-              "fantasy_points_exp double, other_numeric long, note string")
-
-
-def test_opportunity_join_picks_keyword_columns(spark):
-    facts = spark.createDataFrame([("A", 2024, 1), ("B", 2024, 1)], "player_id string, season long, week long")
-    opp = spark.createDataFrame([("A", 2024, 1, 55.0, 12.0, 1, "x"), ("B", 2024, 1, 30.0, 8.0, 2, "y")], OPP_SCHEMA)
-    out, picks = enrich.opportunity_join(facts, opp)
-    assert picks == ["expected_yards", "fantasy_points_exp"]
-    assert "other_numeric" not in out.columns
-    assert rows(out, "player_id", "expected_yards") == [("A", 55.0), ("B", 30.0)]
-
-
-def test_opportunity_join_needs_all_keys(spark):
-    facts = spark.createDataFrame([("A", 2024)], "player_id string, season long")
-    opp = spark.createDataFrame([("A", 2024, 1, 55.0, 12.0, 1, "x")], OPP_SCHEMA)
-    out, picks = enrich.opportunity_join(facts, opp)
-    assert picks == [] and out.columns == ["player_id", "season"]
-
-
-def test_snapshot_miss_then_hit(spark, scratch):
-    calls = []
-
-    def fetch():
-        calls.append(1)
-        return spark.createDataFrame([(1,), (2,)], "a long")
-
-    path = snapshots.snapshot_path(scratch, "stats", [2024])
-    assert rows(snapshots.read_through(spark, path, fetch)) == [(1,), (2,)]
-    assert snapshots.is_complete(spark, path) and len(calls) == 1
-    again = snapshots.read_through(spark, path, lambda: spark.createDataFrame([(99,)], "a long"))
-    assert rows(again) == [(1,), (2,)] and len(calls) == 1
-
-
-def test_snapshot_hit_returns_pinned_rows(spark, scratch):
-    path = snapshots.snapshot_path(scratch, "stats", [2023])
-    spark.createDataFrame([(99,)], "a long").write.parquet(path)
-
-    def fetch():
-        raise AssertionError("the source must not be read on a hit")
-
-    assert rows(snapshots.read_through(spark, path, fetch)) == [(99,)]
-
-
-def test_snapshot_names():
-    assert snapshots.snapshot_name("stats", [2023, 2021]) == "stats_2021-2023"
-    assert snapshots.snapshot_name("players") == "players"
+        [(player, 2018, 2 * game + 1, "WR", 1, y, 0, 3) for player, games in yards.items() for game, y in enumerate(games)],
+        "player_id string, season int, week int, position string, rec int, rec_yds int, rec_td int, targets int")
+    built, _ = dataset.build_dataset(dataset.Sources(stats))
+    got = rows(built, "player_id", "week", "ppr_points", "next_week_ppr_points", "ppr_points_prev_week", "ppr_points_rolling_3")
+    # The last game has no label, and a player of two games is too new to learn from.
+    assert got == [("long", 1, 1.0, 4.0, None, None), ("long", 3, 4.0, 7.0, 1.0, 1.0), ("long", 5, 7.0, 1.0, 4.0, 2.5),
+                   ("long", 7, 1.0, 10.0, 7.0, 4.0), ("long", 9, 10.0, 13.0, 1.0, 4.0)]
+
+
+def test_schedule_context_of_known_and_unknown_games(spark):
+    games = spark.createDataFrame(
+        [("final", "OAK", "ELM", "Retractable Dome", 51.0), ("opener", "ELM", "FIR", None, None)],
+        "game_id string, home_team string, away_team string, roof string, total_line double")
+    lines = spark.createDataFrame([("final", "ELM"), ("final", "OAK"), ("opener", "ELM"), ("opener", None), ("lost", "FIR")],
+                                  "game_id string, team string")
+    out = enrich.schedule_context(lines, enrich.schedule_dedupe(games))
+    assert rows(out, "game_id", "team", "is_home", "is_dome", "total_line") == [
+        ("final", "ELM", 0, 1, 51.0), ("final", "OAK", 1, 1, 51.0), ("lost", "FIR", None, 0, None),
+        ("opener", "ELM", 1, 0, None), ("opener", None, None, 0, None)]
+    assert enrich.schedule_context(lines.drop("game_id"), games).columns == ["team"]
+
+
+def test_opportunity_values_reach_only_their_own_week(spark):
+    weeks = spark.createDataFrame([("ito", 2016, week) for week in (3, 4)], "player_id string, season int, week int")
+    usage = spark.createDataFrame([(4, "ito", 0.75, 2016, "late"), (5, "ito", 0.5, 2016, "bye")],
+                                  "week long, player_id string, snap_rate double, season long, remark string")
+    joined, picks = enrich.opportunity_join(weeks, usage)
+    assert picks == ["snap_rate"] and "remark" not in joined.columns
+    assert rows(joined, "week", "snap_rate") == [(3, None), (4, 0.75)]
+    # Once a column is named as a projection, numeric columns without such a name stay out.
+    projected = usage.withColumn("catch_proj", usage.snap_rate * 8)
+    joined, picks = enrich.opportunity_join(weeks, projected)
+    assert picks == ["catch_proj"] and rows(joined, "week", "catch_proj") == [(3, None), (4, 6.0)]
+    assert "snap_rate" not in joined.columns
+    unkeyed = weeks.drop("week")
+    assert enrich.opportunity_join(unkeyed, usage) == (unkeyed, [])
+
+
+def test_a_snapshot_keeps_the_first_state_of_a_changing_source(spark, scratch):
+    states = iter([["spring", "summer"], ["autumn"]])
+    fetch = lambda: spark.createDataFrame([(x,) for x in next(states)], "season string")
+    path = snapshots.snapshot_path(scratch, "almanac", [2015, 2012])
+    assert path.endswith("/almanac_2012-2015.parquet") and not snapshots.is_complete(spark, path)
+    for _ in range(3):
+        assert rows(snapshots.read_through(spark, path, fetch)) == [("spring",), ("summer",)]
+    assert snapshots.is_complete(spark, path) and next(states) == ["autumn"]
+    assert snapshots.snapshot_name("almanac") == "almanac"
+
+
+def test_a_table_written_by_another_job_serves_as_snapshot(spark, scratch):
+    path = snapshots.snapshot_path(scratch, "almanac", [2015])
+    spark.createDataFrame([("winter",)], "season string").write.parquet(path)
+    # The iterator is empty, so reading the source would fail.
+    assert rows(snapshots.read_through(spark, path, lambda: next(iter([])))) == [("winter",)]
 
 
 def test_missing_opportunity_source_is_reported_not_fatal(spark, scratch):
