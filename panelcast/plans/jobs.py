@@ -22,7 +22,7 @@ from panelcast.models import frame, importance, metrics, projection
 from panelcast.models.pipeline import ModellingRun
 from panelcast.operators import context, current, enrich, filters, history
 from panelcast.plans import dataset, exports
-from panelcast.session import hot_rows, work_dir
+from panelcast.session import HOT_ROWS_CONF, hot_rows, work_dir
 from panelcast.sources import csv_sink, schema_check, snapshots, tables
 
 log = logging.getLogger(__name__)
@@ -367,13 +367,14 @@ def snapshot_ff_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- modelling
 
-_RUNS: dict[tuple[str, str], ModellingRun] = {}
+_RUNS: dict[tuple[str, str, str | None], ModellingRun] = {}
 
 
 def modelling_run(spark: SparkSession, source_dir: str) -> ModellingRun:
-    """The modelling run of a source folder, kept for the life of the Spark application."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    """The modelling run of a source folder, kept until another folder or setting is asked for."""
+    key = (spark.sparkContext.applicationId, source_dir, spark.conf.get(HOT_ROWS_CONF, None))
     if key not in _RUNS:
+        _RUNS.clear()
         _RUNS[key] = ModellingRun(training_dataset_with_opportunity(spark, source_dir))
     return _RUNS[key]
 
