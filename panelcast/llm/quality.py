@@ -99,8 +99,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's perplexity, its language's limit and whether it is within it.
 
     Documents labelled as good are the trusted text. One in five of them is kept from the model
-    and sets the limits. A language without any has the limit of all languages together;
-    documents without words are not kept.
+    and sets the limits. A language without any has the limit of all languages together, and
+    without any at all there is no limit. Documents without words are not kept. Repeated rows stay
+    repeated.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
@@ -113,6 +114,6 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     limit = F.percentile_approx("perplexity", F.lit(KEPT_SHARE), F.lit(10_000))
     by_lang = good.groupBy(F.col("lang").alias("of_lang")).agg(limit.alias("lang_limit"))
     return (scored.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left").crossJoin(good.agg(limit.alias("all_limit")))
-            .withColumn("limit", F.coalesce("lang_limit", "all_limit"))
+            .withColumn("limit", F.coalesce("lang_limit", "all_limit", F.lit(math.inf)))
             .select("doc_id", "lang", "perplexity", "limit",
                     F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("keep")))

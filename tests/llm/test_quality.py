@@ -64,3 +64,12 @@ def test_odd_documents(spark):
         found = quality.perplexity(quality.train(texts), rows).collect()
         assert {r.key for r in found} == asked and len(found) == len(asked)
         assert all(r.perplexity > 0 for r in found)
+
+
+def test_documents_without_any_trusted_text_have_no_limit(spark, scratch):
+    documents(spark).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(2, 0), (None, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    found = quality.document_quality(spark, scratch).collect()
+    assert len(found) == documents(spark).count()
+    assert all(r.limit == math.inf and r.keep == (r.perplexity is not None) for r in found)
+    assert sum(r.keep for r in found) == sum(bool(r.text and r.text.strip()) for r in documents(spark).collect())
