@@ -3,6 +3,10 @@
 Sites are counted by HyperLogLog sketches, one for each line hash, which merge in the aggregation.
 Only lines whose estimate is too near the threshold to trust are counted exactly. Lines of one
 site, however often it repeats them, stay.
+
+A document that many sites copy is no boilerplate. The lines found are therefore counted again with
+all copies of a text as one page on one site. Texts that consist almost wholly of such lines are
+taken for edited copies, and those with the same longest shared line count as one page too.
 """
 
 from __future__ import annotations
@@ -16,11 +20,16 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 # Estimates within this share of the threshold, about five standard errors, are checked.
 MARGIN = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
+# A text with more than this share of its letters in lines of many sites is an edited copy.
+COPIED = 0.75
+
+
+def bare(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r"))
 
 
 def line_hashes(text: Column) -> Column:
     """A hash for each line, null for blank ones; white space at a line's ends is ignored."""
-    bare = lambda line: F.trim(line, F.lit(" \t\r"))
     return F.transform(F.split(text, "\n"), lambda line: F.when(bare(line) != "", F.xxhash64(bare(line))))
 
 
@@ -40,16 +49,40 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return clear.select("line").union(exact.select("line"))
 
 
+def on_separate_pages(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """The hashes in ``lines(line, chars, site, text_hash, size)`` that many sites have on pages of their own.
+
+    ``chars`` is the line's length and ``size`` that of all lines of its text. Copies of a text,
+    exact or edited, are one page and count for one of their sites.
+    """
+    lines = lines.where("site is not null")
+    texts = lines.groupBy("text_hash").agg(
+        F.min_by("site", F.xxhash64("site", "text_hash")).alias("site"), F.max("size").alias("size"),
+        F.collect_set(F.struct("chars", "line")).alias("shared"))
+    shared_chars = F.aggregate("shared", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
+    page = F.when(shared_chars > COPIED * F.col("size"), F.array_max("shared")["line"]).otherwise(F.col("text_hash"))
+    pages = texts.select(page.alias("page"), "site", F.explode("shared.line").alias("line"))
+    return (pages.groupBy("line", "page").agg(F.min_by("site", F.xxhash64("site", "page")).alias("site"))
+            .select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("sites"))
+            .where(F.col("sites") >= min_sites).select("line"))
+
+
 def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``; a document's ``source`` is its site.
 
     All rows and columns stay, a text of boilerplate alone becomes empty, and a null text stays
-    null. Equal documents lose the same lines, also if their ids are null or repeated.
+    null. Equal documents lose the same lines, also if their ids are null or repeated. Copies of one
+    document keep the lines that only they share.
     """
-    lines = stored(docs.select("doc_id", F.col("source").alias("site"),
-                               F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
-                   .where("line is not null"))
-    found = boilerplate_lines(lines.select("line", "site"), min_sites)
+    hashes = line_hashes(F.col("text"))
+    chars = F.transform(F.split("text", "\n"), lambda line: F.length(bare(line)))
+    each = F.array_distinct(F.filter(F.arrays_zip(hashes.alias("line"), chars.alias("chars")), lambda x: x["line"].isNotNull()))
+    texts = docs.select("doc_id", F.col("source").alias("site"), F.xxhash64("text").alias("text_hash"), each.alias("lines"))
+    size = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
+    lines = stored(texts.select("doc_id", "site", "text_hash", size.alias("size"), F.explode("lines").alias("each"))
+                   .select("doc_id", "site", "text_hash", "size", "each.*"))
+    spread = stored(boilerplate_lines(lines.select("line", "site"), min_sites))
+    found = on_separate_pages(lines.join(spread, "line"), min_sites)
     cut = (lines.join(found, "line").groupBy(F.col("doc_id").alias("cut_id"))
            .agg(F.collect_set("line").alias("cut_lines")))
     rows = docs.select(F.struct("*").alias("row"))
