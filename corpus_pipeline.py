@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import bpe, line_dedup, mixing, simhash, toxicity
-from panelcast.llm.storage import stored
+from panelcast.llm.storage import stored, stored_place
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
-    return bpe.tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token ids of every document, as little-endian unsigned 32-bit integers, and its ``place``.
+
+    Spark reads a table's files in any order, so ``place`` tells where a document stood in the
+    stored table: sorting by it gives the training order.
+    """
+    docs = docs.withColumn("place", stored_place(docs))
+    return bpe.tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep=["place"])
 
 
 STAGES = [
@@ -62,8 +67,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The encoded training stream of the documents in ``sf_dir``."""
+    """The encoded training stream of the documents in ``sf_dir``, in training order."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return docs.orderBy("place")

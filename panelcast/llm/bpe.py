@@ -14,7 +14,7 @@ import os
 import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pandas as pd
@@ -95,8 +95,8 @@ class BpeCodec:
         return " ".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
-    """``(doc_id, ids[, decoded])`` for each row of ``docs(doc_id, text)``; other columns are ignored.
+def tokenized(docs: DataFrame, tokenizer_file: str, decode: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, *keep, ids[, decoded])`` for each row of ``docs(doc_id, text, *keep)``; other columns are ignored.
 
     ``ids`` is binary: little-endian unsigned 32-bit integers. A null text is an empty one, and an
     empty text has no ids. Repeated rows stay repeated.
@@ -107,12 +107,12 @@ def tokenized(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> Dat
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = BpeCodec(definition.value)
         for rows in batches:
-            out = pd.DataFrame({"doc_id": rows["doc_id"], "ids": [codec.encode(t) for t in rows["text"]]})
+            out = rows[kept].assign(ids=[codec.encode(t) for t in rows["text"]])
             yield out.assign(decoded=[codec.decode(i) for i in out["ids"]]) if decode else out
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {id_type}, ids binary" + ", decoded string" * decode)
+    kept = ["doc_id", *keep]
+    types = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept)
+    return docs.select(*kept, "text").mapInPandas(run, f"{types}, ids binary" + ", decoded string" * decode)
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

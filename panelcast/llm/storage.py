@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.session import work_dir
 
@@ -20,6 +22,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_place(df: DataFrame) -> Column:
+    """Where each row of ``df``, as read from a table's files, stands in the order it was written.
+
+    Made of the number of the part file, the file's name (a part can have several files) and the
+    row's index. A table that was not read from files has the order of its partitions.
+    """
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return F.struct(F.lit(0).cast("long").alias("part"), F.lit("").alias("file"),
+                        F.monotonically_increasing_id().alias("row"))
+    name = F.col("_metadata.file_name")
+    return F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long").alias("part"), name.alias("file"),
+                    F.col("_metadata.row_index").alias("row"))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's checkpoint folder (for small, passing tables)."""
     work_dir(df.sparkSession)

@@ -19,6 +19,17 @@ def test_one_document_of_each_group_stays(spark, data_root):
     assert 0 < kept.count() == again.count() <= docs.count()
 
 
+def test_encoding_knows_the_stored_order(spark, scratch):
+    # Made-up texts that grow, so that the last files are the largest and are read first.
+    rows = [(i, f"word{i} " * (1 + i * i), "en", "a", 1, None, None) for i in range(60)]
+    documents(spark, rows).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    corpus_pipeline.encode(spark, docs, scratch).write.parquet(f"{scratch}/encoded")
+    encoded = spark.read.parquet(f"{scratch}/encoded")
+    assert [r.doc_id for r in docs.collect()] != list(range(60))
+    assert [r.doc_id for r in encoded.orderBy("place").collect()] == list(range(60))
+
+
 def test_whole_run(spark, data_root):
     encoded = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert encoded.count() > 0 and encoded.where("length(ids) % 4 > 0").count() == 0
