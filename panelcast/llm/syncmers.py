@@ -2,8 +2,12 @@
 
 A stretch of K bytes is an anchor if the least of its S-byte parts, by hash, is its first or last.
 That depends on the stretch alone, so a passage keeps its anchors wherever it stands, and at least
-one starts in every K - S bytes. A fingerprint holds the anchors with the least hashes and their
-places; two texts are as like as the share of these anchors that both have in the same order.
+one starts in every K - S bytes. A fingerprint holds the hashes of a fixed share of the anchors, so it
+grows with the text, but never fewer than ``ANCHORS`` if there are so many. They stand in the text's
+order. Two texts are as like as the share of these anchors that both have in the same order.
+
+Half of a short text may hold no anchor. Short texts also list all their stretches of three bytes,
+by which they are compared with each other.
 """
 
 from __future__ import annotations
@@ -19,10 +23,13 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.storage import stored
 
-K, S = 24, 8
-ANCHORS = 24
+K, S = 16, 8
+ANCHORS = 48
+# Hashes below this are always kept: one in 16.
+ALWAYS = 1 << 28
+# Texts of fewer bytes than this are short.
+SHORT = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
-PAIR = np.dtype([("hash", "<u4"), ("place", "<u4")])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -35,37 +42,61 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     data = data.ljust(K, b"\0")
     parts = mix(np.ndarray(len(data) - S + 1, "<u8", data, strides=1))
     least = parts
-    for width in (1, 2, 4, 8):
+    for width in (1, 2, 4):
         least = np.minimum(least[:-width], least[width:])
     first, last = parts[:S - K], parts[K - S:]
     least = np.minimum(least[:len(last)], last)
     places = np.flatnonzero((first == least) | (last == least))
     if not len(places):
         places = np.array([least.argmin()])
-    whole = mix(first[places] + mix(parts[places + S] + mix(last[places])))
+    whole = mix(first[places] + mix(last[places]))
     return places, (whole >> np.uint64(32)).astype(np.uint32)
 
 
+def short_stretches(data: bytes) -> np.ndarray:
+    """32-bit hashes of all stretches of three bytes in ``data``, padded to one if shorter."""
+    data = np.frombuffer(data.ljust(3, b"\0"), np.uint8).astype(np.uint64)
+    whole = mix(data[:-2] + (data[1:-1] << np.uint64(8)) + (data[2:] << np.uint64(16)) + np.uint64(1))
+    return (whole >> np.uint64(32)).astype(np.uint32)
+
+
 def fingerprint(text: str) -> bytes:
-    """The ``ANCHORS`` anchors of ``text`` with the least distinct hashes, each with its first place."""
-    places, hashes = anchors(text.encode())
-    hashes, first = np.unique(hashes, return_index=True)
-    out = np.empty(min(len(hashes), ANCHORS), PAIR)
-    out["hash"], out["place"] = hashes[:ANCHORS], places[first[:ANCHORS]]
-    return out.tobytes()
+    """The least distinct hashes of the anchors of ``text``, in the order of their first places.
+
+    They are even. The odd hashes of a short text's stretches follow.
+    """
+    data = text.encode()
+    places, hashes = anchors(data)
+    hashes, first = np.unique(hashes & np.uint32(0xFFFFFFFE), return_index=True)
+    kept = max(ANCHORS, int(np.searchsorted(hashes, ALWAYS)))
+    found = hashes[:kept][np.argsort(first[:kept])]
+    if len(data) < SHORT:
+        stretches, first = np.unique(short_stretches(data) | np.uint32(1), return_index=True)
+        found = np.concatenate([found, stretches[np.argsort(first)]])
+    return found.astype("<u4").tobytes()
 
 
 def likeness(one: bytes, other: bytes) -> float:
-    """From 0 to 1: of the least hashes in either fingerprint, the share that both have in one order."""
+    """From 0 to 1: of the hashes in either fingerprint, the share that both have in one order.
+
+    Only hashes up to the bound below which both fingerprints are complete count.
+    """
     if one == other:
         return 1.0
-    a, b = (dict(np.frombuffer(x, PAIR).tolist()) for x in (one, other))
-    shared = [h for h in sorted(a.keys() | b.keys())[:ANCHORS] if h in a and h in b]
+    a, b = (np.frombuffer(x, "<u4") for x in (one, other))
+    if a[-1] % 2 and b[-1] % 2:
+        a, b = a[a % 2 == 1], b[b % 2 == 1]
+    else:
+        a, b = a[a % 2 == 0], b[b % 2 == 0]
+        bound = min(max(ALWAYS, int(x.max())) if len(x) >= ANCHORS else 1 << 32 for x in (a, b))
+        a, b = a[a <= bound], b[b <= bound]
+    place = {h: i for i, h in enumerate(b.tolist())}
+    shared = [place[h] for h in a.tolist() if h in place]
     chain: list[int] = []
-    for h in sorted(shared, key=lambda h: (a[h], -b[h])):
-        at = bisect_left(chain, b[h])
-        chain[at:at + 1] = [b[h]]
-    return len(chain) / min(ANCHORS, len(a.keys() | b.keys()))
+    for at in shared:
+        i = bisect_left(chain, at)
+        chain[i:i + 1] = [at]
+    return len(chain) / (len(a) + len(b) - len(shared))
 
 
 def compare(doc_id, text: str, own: bytes, after: str, next_own: bytes) -> tuple:

@@ -37,6 +37,21 @@ def test_likeness():
     assert 0.6 < near < 1
 
 
+def half_kept(text, after):
+    half = len(text) // 2
+    return syncmers.likeness(syncmers.fingerprint(text), syncmers.fingerprint(text[:len(text) - half] + after[:half]))
+
+
+def test_half_kept_texts_share_anchors():
+    # Made-up texts: short ones, one that repeats itself, and a long one with a single passage of another.
+    for n in (6, 12, 30, 47, 63, 64, 80, 200, 5000):
+        assert 0.1 < half_kept(prose(1)[:n].ljust(n, "x") if n < 1000 else prose(1, 1000)[:n], prose(2, 1000)) < 0.7
+    assert half_kept(prose(3, 8) * 30, prose(4)) > 0
+    passage = prose(5, 400)
+    one, other = (syncmers.fingerprint(prose(i, 10_000) + passage + prose(i + 1, 10_000)) for i in (6, 8))
+    assert 0 < syncmers.likeness(one, other) < 0.1
+
+
 def test_neighbours_across_ranges(spark):
     rows = [(i, prose(i, 30), "en", "a", 0, None, None) for i in range(60)]
     for docs in (documents(spark), documents(spark, rows), documents(spark, rows[:1]), documents(spark, [])):
