@@ -4,7 +4,7 @@ Training rows are standardised in Spark, hashed into a fixed number of shards (s
 result does not depend on how Spark partitions the data), sorted by a row hash inside
 each shard and checkpointed once. Every epoch is one Spark job: ``mapInPandas`` streams
 each partition's Arrow batches, trains a local copy of the network per shard (one pass of
-mini-batch Adam, batches shuffled per epoch) and returns the shard's weights and Adam
+mini-batch Adam, batches shuffled per epoch within blocks of rows) and returns the shard's weights and Adam
 moments; the driver averages them by row count (federated averaging, McMahan et al. 2017;
 Adam, Kingma and Ba 2015). The same job scores the held-out rows with the incoming
 weights, which drives early stopping on held-out R-squared. Only weights and a few sums
@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -38,11 +39,6 @@ EPOCH_SCHEMA = T.StructType([
     T.StructField("state", T.BinaryType()),
 ])
 
-FIT_SCHEMA = T.StructType([
-    T.StructField("params", T.BinaryType()),
-    T.StructField("history", T.ArrayType(T.ArrayType(T.DoubleType()))),
-])
-
 SAVED_SCHEMA = ("features array<string>, means array<double>, scales array<double>, std_pop array<double>, "
                 "hidden array<int>, weights binary")
 
@@ -61,8 +57,8 @@ class MLPConfig:
     patience: int = 10
     tol: float = 1e-4
     seed: int = 0
-    shard_rows: int = 16384
-    max_shards: int = 65536
+    shards: int = 4  # copies trained side by side, whatever the number of rows
+    shard_rows: int = 16384  # rows of a shard that a task holds at once
     max_partitions: int = 512
 
 
@@ -183,26 +179,23 @@ def _shard_key(seed: int, columns: Sequence[str]) -> Column:
 
 
 def prepare_training_rows(train: DataFrame, scaler: Standardizer, label: str, config: MLPConfig,
-                          key_columns: Sequence[str]) -> tuple[DataFrame, int]:
+                          key_columns: Sequence[str]) -> DataFrame:
     """Standardised rows with shard, holdout flag and in-shard order; checkpointed once.
 
-    Shards hold about ``shard_rows`` rows each, so a task can buffer a whole shard; a
-    partition holds one or more whole shards.
+    A partition holds one or more whole shards.
     """
-    n = train.count()
-    shards = max(1, min(config.max_shards, math.ceil(n / config.shard_rows)))
-    partitions = min(shards, config.max_partitions)
+    partitions = min(config.shards, config.max_partitions)
     h = _shard_key(config.seed, key_columns)
     holdout_cut = int(round(config.holdout_fraction * 10_000))
     rows = train.select(
         *[c.alias(f"_x{i}") for i, c in enumerate(scaler.columns())],
         F.col(label).cast("double").alias("y"),
-        F.pmod(h, F.lit(shards)).cast("int").alias("shard"),
+        F.pmod(h, F.lit(config.shards)).cast("int").alias("shard"),
         (F.pmod(_shard_key(config.seed + 1, key_columns), F.lit(10_000)) < holdout_cut).alias("holdout"),
         _shard_key(config.seed + 2, key_columns).alias("order"),
     )
     rows = rows.repartition(partitions, "shard").sortWithinPartitions("shard", "order", "y")
-    return rows.checkpoint(eager=True), shards
+    return rows.checkpoint(eager=True)
 
 
 class _Adam:
@@ -225,9 +218,9 @@ class _Adam:
             self.v[i] = c.beta2 * self.v[i] + (1 - c.beta2) * g * g
             self.p[i] = self.p[i] - lr * self.m[i] / (np.sqrt(self.v[i]) + c.epsilon)
 
-    def epoch(self, x: np.ndarray, y: np.ndarray, epoch: int, shard: int) -> None:
-        """One pass over the shard in seeded random order, mini-batches of ``batch_size``."""
-        order = np.random.default_rng([self.c.seed, epoch, shard]).permutation(len(y))
+    def epoch(self, x: np.ndarray, y: np.ndarray, epoch: int, shard: int, block: int) -> None:
+        """One pass over a block of the shard in seeded random order, mini-batches of ``batch_size``."""
+        order = np.random.default_rng([self.c.seed, epoch, shard, block]).permutation(len(y))
         size = min(self.c.batch_size, len(y))
         for i in range(0, len(y), size):
             idx = order[i:i + size]
@@ -251,10 +244,10 @@ def _r2_from_sums(sums: np.ndarray) -> float:
     return 1.0 - sse / sst
 
 
-def _shards(batches: Iterator[pd.DataFrame], n_inputs: int):
-    """Yield (shard, x_train, y_train, x_holdout, y_holdout) for each whole shard in order."""
+def _blocks(batches: Iterator[pd.DataFrame], n_inputs: int, block_rows: int):
+    """Yield (shard, x_train, y_train, x_holdout, y_holdout) for every ``block_rows`` rows of each shard in order."""
     xcols = [f"_x{i}" for i in range(n_inputs)]
-    current, parts = None, []
+    current, parts, held = None, [], 0
 
     def done(shard, frames):
         pdf = pd.concat(frames, ignore_index=True)
@@ -265,12 +258,19 @@ def _shards(batches: Iterator[pd.DataFrame], n_inputs: int):
 
     for pdf in batches:
         for shard, part in pdf.groupby("shard", sort=False):
-            if current is not None and shard != current:
+            if parts and shard != current:
                 yield done(current, parts)
-                parts = []
+                parts, held = [], 0
             current = shard
-            parts.append(part)
-    if current is not None:
+            while len(part):
+                taken = part.iloc[:block_rows - held]
+                part = part.iloc[len(taken):]
+                parts.append(taken)
+                held += len(taken)
+                if held == block_rows:
+                    yield done(current, parts)
+                    parts, held = [], 0
+    if parts:
         yield done(current, parts)
 
 
@@ -281,16 +281,20 @@ def _epoch_fn(params: list[np.ndarray], moments: list[np.ndarray], config: MLPCo
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total_n, steps, ho = 0, 0.0, np.zeros(4)
         acc = None
-        for shard, x, y, hx, hy in _shards(batches, params[0].shape[0]):
-            ho += _holdout_sums(params, hx, hy)
-            if not len(y):
+        blocks = _blocks(batches, params[0].shape[0], config.shard_rows)
+        for shard, held in groupby(blocks, key=lambda block: block[0]):
+            opt, n = _Adam(params, moments, step0, config), 0
+            for i, (_, x, y, hx, hy) in enumerate(held):
+                ho += _holdout_sums(params, hx, hy)
+                if len(y):
+                    opt.epoch(x, y, epoch, shard, i)
+                    n += len(y)
+            if not n:
                 continue
-            opt = _Adam(params, moments, step0, config)
-            opt.epoch(x, y, epoch, shard)
-            state = [a * len(y) for a in opt.p + opt.m + opt.v]
+            state = [a * n for a in opt.p + opt.m + opt.v]
             acc = state if acc is None else [a + b for a, b in zip(acc, state)]
-            total_n += len(y)
-            steps += (opt.t - step0) * len(y)
+            total_n += n
+            steps += (opt.t - step0) * n
         if acc is None and not ho[0]:
             return
         yield pd.DataFrame({"n_train": [total_n], "ho_n": [int(ho[0])], "ho_sse": [ho[1]],
@@ -300,33 +304,6 @@ def _epoch_fn(params: list[np.ndarray], moments: list[np.ndarray], config: MLPCo
     return run
 
 
-def _single_shard_fn(params: list[np.ndarray], config: MLPConfig):
-    """Every epoch of a one-shard fit inside one task (averaging one copy changes nothing)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shards = list(_shards(batches, params[0].shape[0]))
-        if not shards:
-            return
-        shard, x, y, hx, hy = shards[0]
-        opt = _Adam(params, [np.zeros_like(p) for p in params] * 2, 0, config)
-        best, best_score, stale, history = [p.copy() for p in params], -math.inf, 0, []
-        for epoch in range(config.max_epochs):
-            opt.epoch(x, y, epoch, shard)
-            score = _r2_from_sums(_holdout_sums(opt.p, hx, hy))
-            if score > best_score + config.tol:
-                stale = 0
-            else:
-                stale += 1
-            if score > best_score:
-                best_score, best = score, [p.copy() for p in opt.p]
-            history.append([float(epoch + 1), score, best_score])
-            if stale > config.patience:
-                break
-        yield pd.DataFrame({"params": [pack(best)], "history": [history]})
-
-    return run
-
-
 def fit_mlp(train: DataFrame, scaler: Standardizer, label: str, key_columns: Sequence[str],
             config: MLPConfig = MLPConfig()) -> MLPModel:
     """Train on ``train`` with early stopping on a hashed 10% holdout; keep the best weights.
@@ -334,14 +311,8 @@ def fit_mlp(train: DataFrame, scaler: Standardizer, label: str, key_columns: Seq
     Held-out R-squared is measured after every epoch; training stops after ``patience``
     epochs without an improvement of ``tol`` and returns the best weights seen.
     """
-    data, shards = prepare_training_rows(train, scaler, label, config, key_columns)
+    data = prepare_training_rows(train, scaler, label, config, key_columns)
     params = init_params(layer_sizes(len(scaler.features), config.hidden), config.seed)
-    if shards == 1:
-        out = data.mapInPandas(_single_shard_fn(params, config), FIT_SCHEMA).collect()
-        if not out:
-            return MLPModel(scaler, params, config, [])
-        history = [(int(e), s, b) for e, s, b in out[0]["history"]]
-        return MLPModel(scaler, unpack(out[0]["params"], params), config, history)
     moments = [np.zeros_like(p) for p in params] * 2
     best_params, best_score, stale, step = [p.copy() for p in params], -math.inf, 0, 0
     history: list[tuple[int, float, float]] = []
