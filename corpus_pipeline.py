@@ -48,13 +48,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers, and its ``place``.
+    """Every document's token ids, the text ``decoded`` from them, and its ``place``.
+
+    Ids are little-endian unsigned 32-bit integers.
 
     Spark reads a table's files in any order, so ``place`` tells where a document stood in the
     stored table: sorting by it gives the training order.
     """
     docs = docs.withColumn("place", stored_place(docs))
-    return bpe.tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep=["place"])
+    return bpe.tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), decode=True, keep=["place"])
 
 
 STAGES = [

@@ -33,3 +33,4 @@ def test_encoding_knows_the_stored_order(spark, scratch):
 def test_whole_run(spark, data_root):
     encoded = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert encoded.count() > 0 and encoded.where("length(ids) % 4 > 0").count() == 0
+    assert encoded.where("size(split(decoded, ' ')) <> length(ids) / 4").count() == 0
