@@ -29,13 +29,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the least id.
+    """One document of each group of near-duplicates: that with the least id, if any has one.
 
-    Rows that share an id stay or go together, and rows without one stay.
+    Of several texts with that id the one with the least hash stays, and of repeated rows any one.
     """
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = stored(simhash.near_duplicates(docs.select(key.alias("doc_id"), "text")))
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct()
+    repeated = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key"))
+                .agg(F.count("*").alias("copies")).where("copies > 1").select("_key"))
+    rows = docs.withColumn("_key", key)
+    single = rows.join(others.union(repeated), "_key", "left_anti")
+    one_each = rows.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(one_each).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

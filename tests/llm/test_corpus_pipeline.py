@@ -19,6 +19,15 @@ def test_one_document_of_each_group_stays(spark, data_root):
     assert 0 < kept.count() == again.count() <= docs.count()
 
 
+def test_repeated_rows_and_rows_without_id_leave_one(spark, scratch):
+    # Made-up texts, loaded twice.
+    texts = [(3, "one two three four"), (2, "one two three four"), (None, "five six seven eight"), (None, "one two three four"), (5, "nine ten")]
+    docs = documents(spark, [(*t, "en", "a", 1, None, None) for t in texts * 2])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [
+        ("2", "one two three four"), ("5", "nine ten"), ("None", "five six seven eight")]
+
+
 def test_encoding_knows_the_stored_order(spark, scratch):
     # Made-up texts that grow, so that the last files are the largest and are read first.
     rows = [(i, f"word{i} " * (1 + i * i), "en", "a", 1, None, None) for i in range(60)]
