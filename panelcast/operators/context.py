@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import naming
+from panelcast.operators.as_of import latest_before
+from panelcast.operators.enrich import broadcast_if_bounded
 
 WEEKS = (3, 5)
+PLAYER_FACTS = ("status", "weight", "rookie_season")
 REPORT_COLUMNS = ("report_status", "practice_status", "report_primary_injury")
 
 
@@ -59,6 +62,21 @@ def kickoffs(games: DataFrame) -> DataFrame:
     return games.select("game_id", F.try_to_timestamp(text).alias("kickoff"))
 
 
+def player_facts_at_kickoff(lines: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+    """Stat lines with what the player dimension said about their player just before kickoff.
+
+    ``games`` are deduplicated, with ``gameday`` and ``gametime``. A null in the latest version is kept, not
+    filled from an older one. All facts are null without an earlier version or a readable kickoff.
+    """
+    days = kickoffs(games).join(games.select("game_id", F.try_to_date(F.trim("gameday")).alias("day")), "game_id")
+    lines = lines.select("stat_id", "player_id", "season", "week", "game_id").join(broadcast_if_bounded(days), "game_id", "left")
+    versions = players.select(F.col("gsis_id").alias("player_id"), "position", *PLAYER_FACTS, "birth_date", "updated_at")
+    found = latest_before(lines, versions, ["player_id"], "kickoff", "updated_at")
+    return found.select("stat_id", "player_id", "season", "week", F.col("version.position").alias("roster_position"),
+                        *(f"version.{c}" for c in PLAYER_FACTS), F.date_diff("day", "version.birth_date").alias("age_days"),
+                        F.col("version.updated_at").alias("facts_updated_at"))
+
+
 def injury_report_features(receivers: DataFrame, games: DataFrame, injuries: DataFrame) -> DataFrame:
     """Receiver lines with the latest injury report of the player's week that was known before kickoff.
 

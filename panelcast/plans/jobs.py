@@ -231,11 +231,20 @@ def team_offense_context(spark: SparkSession, source_dir: str) -> DataFrame:
     return context.team_offense_context(_receiver_lines(spark, source_dir)[0], _current(spark, source_dir))
 
 
+def _game_times(spark, source_dir) -> DataFrame:
+    schedules = tables.with_stored_order(tables.read_table(spark, source_dir, tables.SCHEDULES))
+    return enrich.schedule_dedupe(schedules, columns=("game_id", "gameday", "gametime"))
+
+
+def player_facts_at_kickoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every current stat line with what was known about its player when the game began."""
+    return context.player_facts_at_kickoff(_current(spark, source_dir), _game_times(spark, source_dir),
+                                           tables.read_table(spark, source_dir, tables.PLAYERS))
+
+
 def injury_report_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The injury and practice status of each receiver game as known before kickoff."""
-    schedules = tables.with_stored_order(tables.read_table(spark, source_dir, tables.SCHEDULES))
-    games = enrich.schedule_dedupe(schedules, columns=("game_id", "gameday", "gametime"))
-    return context.injury_report_features(_receiver_lines(spark, source_dir)[0], games,
+    return context.injury_report_features(_receiver_lines(spark, source_dir)[0], _game_times(spark, source_dir),
                                           tables.read_table(spark, source_dir, tables.INJURIES))
 
 

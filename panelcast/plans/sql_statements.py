@@ -147,7 +147,21 @@ SELECT c.stat_id, c.player_id, c.season, c.week, o.rec_fantasy_points_exp,
 FROM cur c LEFT JOIN ff_opportunity o
   ON c.player_id = o.player_id AND c.season = o.season AND c.week = o.week"""
 
+# Copies of a game must agree on day and time: SQL over the table does not see its stored order.
+PLAYER_FACTS_AT_KICKOFF_SQL = "WITH" + CURRENT + """,
+starts AS (
+  SELECT game_id, any_value(try_cast(trim(gameday) AS date)) AS day,
+         any_value(try_cast(trim(gameday) || ' ' || trim(gametime) AS timestamp)) AS kickoff
+  FROM schedules GROUP BY game_id
+),
+versions AS (SELECT DISTINCT gsis_id, position, status, weight, rookie_season, birth_date, updated_at FROM players)
+SELECT c.stat_id, c.player_id, c.season, c.week, v.position AS roster_position, v.status, v.weight, v.rookie_season,
+       date_diff('day', v.birth_date, s.day)::int AS age_days, v.updated_at AS facts_updated_at
+FROM cur c LEFT JOIN starts s ON c.game_id = s.game_id
+ASOF LEFT JOIN versions v ON c.player_id = v.gsis_id AND s.kickoff > v.updated_at"""
+
 BY_QUERY = {
+    "player_facts_at_kickoff": PLAYER_FACTS_AT_KICKOFF_SQL,
     "current_stat_lines": CURRENT_STAT_LINES_SQL,
     "normalize_receiving_columns": NORMALIZE_RECEIVING_COLUMNS_SQL,
     "position_filter": POSITION_FILTER_SQL,
