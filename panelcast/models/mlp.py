@@ -2,13 +2,15 @@
 
 Training rows are standardised in Spark, hashed into a fixed number of shards (so the
 result does not depend on how Spark partitions the data), sorted by a row hash inside
-each shard and checkpointed once. Every epoch is one Spark job: ``mapInPandas`` streams
-each partition's Arrow batches, trains a local copy of the network per shard (one pass of
-mini-batch Adam, batches shuffled per epoch within blocks of rows) and returns the shard's weights and Adam
-moments; the driver averages them by row count (federated averaging, McMahan et al. 2017;
-Adam, Kingma and Ba 2015). The same job scores the held-out rows with the incoming
-weights, which drives early stopping on held-out R-squared. Only weights and a few sums
-per shard reach the driver; the rows never do.
+each shard and checkpointed once. Every shard has a task of its own and an equal share of the
+rows, so the number of shards is the number of tasks that train side by side.
+
+Every round is one Spark job: ``mapInPandas`` streams each shard's Arrow batches, trains a local
+copy of the network (a few epochs of mini-batch Adam, batches shuffled per epoch within blocks of
+rows) and returns its weights and Adam moments; the driver averages them by row count (federated
+averaging, McMahan et al. 2017; Adam, Kingma and Ba 2015). The same job scores the held-out rows with
+the incoming weights, which drives early stopping on held-out R-squared. Only weights and a few
+sums per shard reach the driver; the rows never do.
 
 Loss per batch: half the mean squared error plus ``l2 / 2 * |W|^2 / batch rows``.
 Initialisation: Glorot-uniform weights and biases, seeded.
@@ -57,9 +59,9 @@ class MLPConfig:
     patience: int = 10
     tol: float = 1e-4
     seed: int = 0
-    shards: int = 4  # copies trained side by side, whatever the number of rows
+    shards: int = 4  # copies trained side by side, each in a task of its own
     shard_rows: int = 16384  # rows of a shard that a task holds at once
-    max_partitions: int = 512
+    local_epochs: int = 4  # epochs that a copy trains before the copies are averaged
 
 
 def layer_sizes(n_inputs: int, hidden: Sequence[int]) -> list[int]:
@@ -182,9 +184,8 @@ def prepare_training_rows(train: DataFrame, scaler: Standardizer, label: str, co
                           key_columns: Sequence[str]) -> DataFrame:
     """Standardised rows with shard, holdout flag and in-shard order; checkpointed once.
 
-    A partition holds one or more whole shards.
+    Each partition is one shard.
     """
-    partitions = min(config.shards, config.max_partitions)
     h = _shard_key(config.seed, key_columns)
     holdout_cut = int(round(config.holdout_fraction * 10_000))
     rows = train.select(
@@ -194,7 +195,7 @@ def prepare_training_rows(train: DataFrame, scaler: Standardizer, label: str, co
         (F.pmod(_shard_key(config.seed + 1, key_columns), F.lit(10_000)) < holdout_cut).alias("holdout"),
         _shard_key(config.seed + 2, key_columns).alias("order"),
     )
-    rows = rows.repartition(partitions, "shard").sortWithinPartitions("shard", "order", "y")
+    rows = rows.repartitionById(config.shards, "shard").sortWithinPartitions("order", "y")
     return rows.checkpoint(eager=True)
 
 
@@ -276,7 +277,7 @@ def _blocks(batches: Iterator[pd.DataFrame], n_inputs: int, block_rows: int):
 
 def _epoch_fn(params: list[np.ndarray], moments: list[np.ndarray], config: MLPConfig,
               epoch: int, step0: int):
-    """One synchronous epoch: every shard trains a copy; each partition sums its copies."""
+    """One round from ``epoch`` on: every shard trains a copy for a few epochs."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total_n, steps, ho = 0, 0.0, np.zeros(4)
@@ -286,9 +287,9 @@ def _epoch_fn(params: list[np.ndarray], moments: list[np.ndarray], config: MLPCo
             opt, n = _Adam(params, moments, step0, config), 0
             for i, (_, x, y, hx, hy) in enumerate(held):
                 ho += _holdout_sums(params, hx, hy)
-                if len(y):
-                    opt.epoch(x, y, epoch, shard, i)
-                    n += len(y)
+                for passed in range(config.local_epochs if len(y) else 0):
+                    opt.epoch(x, y, epoch + passed, shard, i)
+                n += len(y)
             if not n:
                 continue
             state = [a * n for a in opt.p + opt.m + opt.v]
@@ -308,8 +309,8 @@ def fit_mlp(train: DataFrame, scaler: Standardizer, label: str, key_columns: Seq
             config: MLPConfig = MLPConfig()) -> MLPModel:
     """Train on ``train`` with early stopping on a hashed 10% holdout; keep the best weights.
 
-    Held-out R-squared is measured after every epoch; training stops after ``patience``
-    epochs without an improvement of ``tol`` and returns the best weights seen.
+    Held-out R-squared is measured whenever the copies are averaged; training stops after
+    ``patience`` epochs without an improvement of ``tol`` and returns the best weights seen.
     """
     data = prepare_training_rows(train, scaler, label, config, key_columns)
     params = init_params(layer_sizes(len(scaler.features), config.hidden), config.seed)
@@ -317,16 +318,16 @@ def fit_mlp(train: DataFrame, scaler: Standardizer, label: str, key_columns: Seq
     best_params, best_score, stale, step = [p.copy() for p in params], -math.inf, 0, 0
     history: list[tuple[int, float, float]] = []
     n_params = len(params)
-    for epoch in range(config.max_epochs + 1):
+    for epoch in range(0, config.max_epochs + config.local_epochs, config.local_epochs):
         rows = data.mapInPandas(_epoch_fn(params, moments, config, epoch, step), EPOCH_SCHEMA).collect()
-        # The held-out rows are scored with the weights that entered this epoch.
+        # The held-out rows are scored with the weights that entered this round.
         score = _r2_from_sums(np.array([sum(r[k] for r in rows) for k in ("ho_n", "ho_sse", "ho_sy", "ho_syy")]))
         if epoch > 0:
-            stale = 0 if score > best_score + config.tol else stale + 1
+            stale = 0 if score > best_score + config.tol else stale + config.local_epochs
             if score > best_score:
                 best_score, best_params = score, [p.copy() for p in params]
             history.append((epoch, score, best_score))
-            if stale > config.patience or epoch == config.max_epochs:
+            if stale > config.patience or epoch >= config.max_epochs:
                 break
         total = sum(r["n_train"] for r in rows)
         if total == 0:
@@ -343,7 +344,7 @@ def fit_mlp(train: DataFrame, scaler: Standardizer, label: str, key_columns: Seq
 
 
 def history_table(model: MLPModel, spark) -> DataFrame:
-    """Training history: held-out R-squared after every epoch and the best so far."""
+    """Training history: held-out R-squared whenever the copies were averaged, and the best so far."""
     return spark.createDataFrame(
         [(e, float(s), float(b)) for e, s, b in model.history],
         "epoch int, holdout_r2 double, best_holdout_r2 double")

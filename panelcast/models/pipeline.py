@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import naming
 from panelcast.models import frame, mlp, ridge
+from panelcast.session import network_shards
 
 KEY_COLUMNS = ("stat_id", "player_id", "season", "week")
 
@@ -60,4 +61,5 @@ class ModellingRun:
 
     @cached_property
     def network(self) -> mlp.MLPModel:
-        return mlp.fit_mlp(self.split("train"), self.scaler, self.label, KEY_COLUMNS)
+        config = mlp.MLPConfig(shards=network_shards(self.dataset.sparkSession, mlp.MLPConfig.shards))
+        return mlp.fit_mlp(self.split("train"), self.scaler, self.label, KEY_COLUMNS, config)

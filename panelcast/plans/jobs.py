@@ -22,7 +22,7 @@ from panelcast.models import frame, importance, metrics, projection
 from panelcast.models.pipeline import ModellingRun
 from panelcast.operators import context, current, enrich, filters, history
 from panelcast.plans import dataset, exports
-from panelcast.session import HOT_ROWS_CONF, hot_rows, work_dir
+from panelcast.session import HOT_ROWS_CONF, NETWORK_SHARDS_CONF, hot_rows, work_dir
 from panelcast.sources import csv_sink, schema_check, snapshots, tables
 
 log = logging.getLogger(__name__)
@@ -376,12 +376,12 @@ def snapshot_ff_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- modelling
 
-_RUNS: dict[tuple[str, str, str | None], ModellingRun] = {}
+_RUNS: dict[tuple, ModellingRun] = {}
 
 
 def modelling_run(spark: SparkSession, source_dir: str) -> ModellingRun:
     """The modelling run of a source folder, kept until another folder or setting is asked for."""
-    key = (spark.sparkContext.applicationId, source_dir, spark.conf.get(HOT_ROWS_CONF, None))
+    key = (spark.sparkContext.applicationId, source_dir, *(spark.conf.get(c, None) for c in (HOT_ROWS_CONF, NETWORK_SHARDS_CONF)))
     if key not in _RUNS:
         _RUNS.clear()
         _RUNS[key] = ModellingRun(training_dataset_with_opportunity(spark, source_dir))
@@ -499,7 +499,7 @@ def weekly_projections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mlp_fit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Held-out R-squared after every epoch of the neural regressor's training."""
+    """Held-out R-squared in the course of the neural regressor's training."""
     from panelcast.models.mlp import history_table
     return history_table(modelling_run(spark, source_dir).network, spark)
 

@@ -57,3 +57,11 @@ def hot_rows(spark: SparkSession, default: int | None) -> int | None:
     if value is None or value == "":
         return default
     return None if value.lower() == "off" else int(value)
+
+
+NETWORK_SHARDS_CONF = "spark.panelcast.networkShards"
+
+
+def network_shards(spark: SparkSession, default: int) -> int:
+    """How many tasks train the neural regressor side by side: ``spark.panelcast.networkShards`` if set."""
+    return int(spark.conf.get(NETWORK_SHARDS_CONF, None) or default)
