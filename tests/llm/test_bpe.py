@@ -1,10 +1,13 @@
+import gc
 import os
+import random
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from panelcast.llm.bpe import BpeCodec, tokenized
+from panelcast.llm.bpe import SHORT_WORD, BpeCodec, tokenized
 from tests.llm.odd_documents import documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -31,6 +34,27 @@ def test_chosen_texts():
         agree(text)
 
 
+def test_long_words():
+    random.seed(1)
+    for n in (SHORT_WORD - 1, SHORT_WORD, SHORT_WORD + 1, 500, 20_000):
+        agree("".join(random.choices("etaoinshé", k=n)))
+    started = time.monotonic()
+    agree("".join(random.choices("etaoinsh", k=1_000_000)))
+    assert time.monotonic() - started < 60
+
+
+def test_tasks_of_a_worker_share_one_codec(spark):
+    def alive(batches):
+        for rows in batches:
+            yield rows[["doc_id"]].assign(codecs=sum(type(o).__name__ == "BpeCodec" for o in gc.get_objects()))
+
+    docs = documents(spark).where("doc_id is not null")
+    for _ in range(3):
+        tokenized(docs.repartition(8), FILE).collect()
+    found = tokenized(docs.repartition(8), FILE).mapInPandas(alive, "doc_id long, codecs int").collect()
+    assert max(r.codecs for r in found) == 1
+
+
 def test_odd_documents(spark):
     rows = tokenized(documents(spark), FILE, decode=True).collect()
     wanted = sorted((str(r.doc_id), CODEC.encode(r.text), CODEC.decode(CODEC.encode(r.text))) for r in documents(spark).collect())
