@@ -4,10 +4,8 @@ A stretch of K bytes is an anchor if the least of its S-byte parts, by hash, is
 That depends on the stretch alone, so a passage keeps its anchors wherever it stands, and at least
 one starts in every K - S bytes. A fingerprint holds the hashes of a fixed share of the anchors, so it
 grows with the text, but never fewer than ``ANCHORS`` if there are so many. They stand in the text's
-order. Two texts are as like as the share of these anchors that both have in the same order.
-
-Half of a short text may hold no anchor. Short texts also list all their stretches of three bytes,
-by which they are compared with each other.
+order. Two texts are as like as the share of these anchors that both have in the same order. Stretches are
+short, so that half of a text of a few words still holds some; their order tells texts of one language apart.
 """
 
 from __future__ import annotations
@@ -23,12 +21,10 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.storage import stored
 
-K, S = 16, 8
+K, S = 6, 3
 ANCHORS = 48
-# Hashes below this are always kept: one in 16.
-ALWAYS = 1 << 28
-# Texts of fewer bytes than this are short.
-SHORT = 64
+# Hashes below this are always kept: one in 32.
+ALWAYS = 1 << 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,43 +33,33 @@ def mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * MIX
 
 
+def stretches(data: bytes, length: int) -> np.ndarray:
+    """All stretches of ``length`` bytes, at most eight, as whole numbers."""
+    return np.ndarray(len(data) - length + 1, "<u8", data + bytes(8), strides=1) & np.uint64((1 << 8 * length) - 1)
+
+
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Places and 32-bit hashes of the closed syncmers in ``data``, padded to K bytes if shorter."""
     data = data.ljust(K, b"\0")
-    parts = mix(np.ndarray(len(data) - S + 1, "<u8", data, strides=1))
-    least = parts
-    for width in (1, 2, 4):
-        least = np.minimum(least[:-width], least[width:])
+    parts, whole = mix(stretches(data, S)), mix(stretches(data, K))
     first, last = parts[:S - K], parts[K - S:]
-    least = np.minimum(least[:len(last)], last)
+    least = parts[:S - K]
+    for i in range(1, K - S + 1):
+        least = np.minimum(least, parts[i:i + len(least)])
     places = np.flatnonzero((first == least) | (last == least))
     if not len(places):
         places = np.array([least.argmin()])
-    whole = mix(first[places] + mix(last[places]))
-    return places, (whole >> np.uint64(32)).astype(np.uint32)
-
-
-def short_stretches(data: bytes) -> np.ndarray:
-    """32-bit hashes of all stretches of three bytes in ``data``, padded to one if shorter."""
-    data = np.frombuffer(data.ljust(3, b"\0"), np.uint8).astype(np.uint64)
-    whole = mix(data[:-2] + (data[1:-1] << np.uint64(8)) + (data[2:] << np.uint64(16)) + np.uint64(1))
-    return (whole >> np.uint64(32)).astype(np.uint32)
+    return places, (whole[places] >> np.uint64(32)).astype(np.uint32)
 
 
 def fingerprint(text: str) -> bytes:
     """The least distinct hashes of the anchors of ``text``, in the order of their first places.
 
-    They are even. The odd hashes of a short text's stretches follow.
+    Zero bytes stand before the text, so that its first letters are in stretches of their own.
     """
-    data = text.encode()
-    places, hashes = anchors(data)
-    hashes, first = np.unique(hashes & np.uint32(0xFFFFFFFE), return_index=True)
+    hashes, first = np.unique(anchors(bytes(K - 1) + text.encode())[1], return_index=True)
     kept = max(ANCHORS, int(np.searchsorted(hashes, ALWAYS)))
-    found = hashes[:kept][np.argsort(first[:kept])]
-    if len(data) < SHORT:
-        stretches, first = np.unique(short_stretches(data) | np.uint32(1), return_index=True)
-        found = np.concatenate([found, stretches[np.argsort(first)]])
-    return found.astype("<u4").tobytes()
+    return hashes[:kept][np.argsort(first[:kept])].astype("<u4").tobytes()
 
 
 def likeness(one: bytes, other: bytes) -> float:
@@ -84,12 +70,8 @@ def likeness(one: bytes, other: bytes) -> float:
     if one == other:
         return 1.0
     a, b = (np.frombuffer(x, "<u4") for x in (one, other))
-    if a[-1] % 2 and b[-1] % 2:
-        a, b = a[a % 2 == 1], b[b % 2 == 1]
-    else:
-        a, b = a[a % 2 == 0], b[b % 2 == 0]
-        bound = min(max(ALWAYS, int(x.max())) if len(x) >= ANCHORS else 1 << 32 for x in (a, b))
-        a, b = a[a <= bound], b[b <= bound]
+    bound = min(max(ALWAYS, int(x.max())) if len(x) >= ANCHORS else 1 << 32 for x in (a, b))
+    a, b = a[a <= bound], b[b <= bound]
     place = {h: i for i, h in enumerate(b.tolist())}
     shared = [place[h] for h in a.tolist() if h in place]
     chain: list[int] = []

@@ -7,7 +7,7 @@ from tests.llm.odd_documents import documents
 
 def plain_anchors(data):
     data = data.ljust(syncmers.K, b"\0")
-    inner = lambda s: syncmers.mix(syncmers.np.frombuffer(s, "<u8"))[0]
+    inner = lambda s: syncmers.mix(syncmers.np.array([int.from_bytes(s, "little")], "<u8"))[0]
     found = []
     for i in range(len(data) - syncmers.K + 1):
         parts = [inner(data[j:j + syncmers.S]) for j in range(i, i + syncmers.K - syncmers.S + 1)]
@@ -32,8 +32,8 @@ def test_anchors_are_closed_syncmers():
 def test_likeness():
     one, other = prose(1), prose(2)
     assert syncmers.likeness(syncmers.fingerprint(one), syncmers.fingerprint(one)) == 1
-    assert syncmers.likeness(syncmers.fingerprint(one), syncmers.fingerprint(other)) == 0
-    near = syncmers.likeness(syncmers.fingerprint(one), syncmers.fingerprint(one.replace("a", "b", 5)))
+    assert syncmers.likeness(syncmers.fingerprint(one), syncmers.fingerprint(other)) < 0.02
+    near = syncmers.likeness(syncmers.fingerprint(one), syncmers.fingerprint(one.replace("a", "b", 30)))
     assert 0.6 < near < 1
 
 
@@ -52,6 +52,12 @@ def test_half_kept_texts_share_anchors():
     assert 0 < syncmers.likeness(one, other) < 0.1
 
 
+def test_likeness_does_not_step_with_the_length():
+    mean = lambda n: sum(half_kept(prose(i)[:n], prose(i + 500)) for i in range(200)) / 200
+    found = [mean(n) for n in range(40, 101, 6)]
+    assert all(abs(a - b) < 0.04 for a, b in zip(found, found[1:])) and min(found) > 0.2
+
+
 def test_neighbours_across_ranges(spark):
     rows = [(i, prose(i, 30), "en", "a", 0, None, None) for i in range(60)]
     for docs in (documents(spark), documents(spark, rows), documents(spark, rows[:1]), documents(spark, [])):
