@@ -5,8 +5,9 @@ Only lines whose estimate is too near the threshold to trust are counted exactly
 site, however often it repeats them, stay.
 
 A document that many sites copy is no boilerplate. The lines found are therefore counted again with
-all copies of a text as one page on one site. Texts that consist almost wholly of such lines are
-taken for edited copies, and those with the same longest shared line count as one page too.
+all copies of a text as one page on one site. Texts of which nearly every line is such a line are taken
+for edited copies: those with the same least line hash among them count as one page too. A page with a few
+lines of its own, however short, beside long boilerplate is no copy.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 # Estimates within this share of the threshold, about five standard errors, are checked.
 MARGIN = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
-# A text with more than this share of its letters in lines of many sites is an edited copy.
+# A text is an edited copy if more than this share of its lines stand on many sites.
 COPIED = 0.75
 
 
@@ -50,18 +51,17 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
 
 
 def on_separate_pages(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The hashes in ``lines(line, chars, site, text_hash, size)`` that many sites have on pages of their own.
+    """The hashes in ``lines(line, site, text_hash, size)`` that many sites have on pages of their own.
 
-    ``chars`` is the line's length and ``size`` that of all lines of its text. Copies of a text,
-    exact or edited, are one page and count for one of their sites.
+    ``size`` is the number of different lines of the text. Copies of a text, exact or edited, are one
+    page and count for one of their sites.
     """
     lines = lines.where("site is not null")
     texts = lines.groupBy("text_hash").agg(
         F.min_by("site", F.xxhash64("site", "text_hash")).alias("site"), F.max("size").alias("size"),
-        F.collect_set(F.struct("chars", "line")).alias("shared"))
-    shared_chars = F.aggregate("shared", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
-    page = F.when(shared_chars > COPIED * F.col("size"), F.array_max("shared")["line"]).otherwise(F.col("text_hash"))
-    pages = texts.select(page.alias("page"), "site", F.explode("shared.line").alias("line"))
+        F.collect_set("line").alias("shared"))
+    page = F.when(F.size("shared") > COPIED * F.col("size"), F.array_min("shared")).otherwise(F.col("text_hash"))
+    pages = texts.select(page.alias("page"), "site", F.explode("shared").alias("line"))
     return (pages.groupBy("line", "page").agg(F.min_by("site", F.xxhash64("site", "page")).alias("site"))
             .select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("sites"))
             .where(F.col("sites") >= min_sites).select("line"))
@@ -74,19 +74,17 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     null. Equal documents lose the same lines, also if their ids are null or repeated. Copies of one
     document keep the lines that only they share.
     """
-    hashes = line_hashes(F.col("text"))
-    chars = F.transform(F.split("text", "\n"), lambda line: F.length(bare(line)))
-    each = F.array_distinct(F.filter(F.arrays_zip(hashes.alias("line"), chars.alias("chars")), lambda x: x["line"].isNotNull()))
-    texts = docs.select("doc_id", F.col("source").alias("site"), F.xxhash64("text").alias("text_hash"), each.alias("lines"))
-    size = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
-    lines = stored(texts.select("doc_id", "site", "text_hash", size.alias("size"), F.explode("lines").alias("each"))
-                   .select("doc_id", "site", "text_hash", "size", "each.*"))
+    each = F.array_compact(F.array_distinct(line_hashes(F.col("text"))))
+    # Named by id and text, so that neither many copies nor many rows without an id meet under one name.
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("source").alias("site"),
+                        F.xxhash64("text").alias("text_hash"), each.alias("lines"))
+    lines = stored(texts.select("doc", "site", "text_hash", F.size("lines").alias("size"), F.explode("lines").alias("line")))
     spread = stored(boilerplate_lines(lines.select("line", "site"), min_sites))
     found = on_separate_pages(lines.join(spread, "line"), min_sites)
-    cut = (lines.join(found, "line").groupBy(F.col("doc_id").alias("cut_id"))
+    cut = (lines.join(found, "line").groupBy(F.col("doc").alias("cut_doc"))
            .agg(F.collect_set("line").alias("cut_lines")))
-    rows = docs.select(F.struct("*").alias("row"))
-    rows = rows.join(cut, F.col("row.doc_id").eqNullSafe(F.col("cut_id")), "left")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.struct("*").alias("row"))
+    rows = rows.join(cut, F.col("doc") == F.col("cut_doc"), "left")
     text = F.col("row.text")
     kept = F.filter(F.arrays_zip(F.split(text, "\n").alias("text"), line_hashes(text).alias("hash")),
                     lambda x: x["hash"].isNull() | ~F.array_contains(F.col("cut_lines"), x["hash"]))

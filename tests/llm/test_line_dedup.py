@@ -32,6 +32,14 @@ def test_copies_of_a_document_keep_their_lines(spark):
     assert found == {r[0]: r[1].removesuffix("\nShare this page") for r in rows}
 
 
+def test_long_banners_go(spark):
+    # Made-up pages that are nearly all banner: each has only a title of its own.
+    banner = "We and our partners store cookies on your device. " * 10
+    rows = [(i, f"Title {i}\n{banner}\nImprint and contact", "en", f"site{i}", 1, "x", None) for i in range(40)]
+    found = line_dedup.without_boilerplate(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(i, f"Title {i}") for i in range(40)]
+
+
 def test_odd_documents_are_left_alone(spark):
     docs = documents(spark)
     assert sorted(map(str, line_dedup.without_boilerplate(docs).collect())) == sorted(map(str, docs.collect()))
