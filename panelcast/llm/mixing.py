@@ -63,8 +63,8 @@ def mixed(docs: DataFrame, share: float = 1.5, most: int = 2) -> DataFrame:
 
     ``positions`` holds a document's training positions, one for each time that the mix takes it:
     none, or up to ``most``. Whole documents are taken, in an order by hash, until a source's
-    target is met to within half a document. Rows that repeat in all three columns are one row
-    here and share their positions. A null source is a source; empty documents are never taken.
+    target is met to within half a document. Rows that repeat in all three columns lie one behind the
+    other and have positions of their own. A null source is a source; empty documents are never taken.
     """
     rows = stored(docs.groupBy("doc_id", "source", "size").agg(F.count("*").alias("copies")))
     rows = (rows.withColumn("words", F.col("size") * F.col("copies"))
@@ -80,7 +80,8 @@ def mixed(docs: DataFrame, share: float = 1.5, most: int = 2) -> DataFrame:
     rows = rows.withColumn("reached", F.sum("words").over(within))
     rows = rows.join(parts.withColumnsRenamed({"source": "of", "part": "of_part"}),
                      F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
-    middle = F.col("start") + F.col("reached") - F.col("words") / 2
+    rows = rows.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    middle = F.col("start") + F.col("reached") - (F.col("copies") - F.col("copy") + 0.5) * F.col("size")
     passes = F.array(*(middle + i * F.col("source_size") for i in range(most)))
     taken = F.filter(passes, lambda at: (at < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(taken, lambda at: training_position(at / F.col("target"), F.col("early"), F.col("late")))

@@ -51,9 +51,18 @@ def test_mix_meets_targets_on_schedule(spark):
     assert sorted(mix) == sorted(mixing.mixed(docs.repartition(7)).collect())
 
 
+def test_repeated_rows_count_once_each(spark):
+    rows = [(1, "a", 7)] * 3 + [(2, "b", 20), (3, "b", 20), (None, "a", 3), (None, "a", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mix = mixing.mixed(docs).collect()
+    assert sorted(map(str, rows)) == sorted(str((r.doc_id, r.source, r["size"])) for r in mix)
+    for source, target in {(r.source, r.target) for r in mix}:
+        assert abs(sum(r["size"] * len(r.positions) for r in mix if r.source == source) - target) <= 10
+
+
 def test_odd_documents(spark):
     docs = documents(spark).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), "hash")
     mix = mixing.mixed(docs).collect()
-    assert len(mix) == docs.select("doc_id", "source", "size").distinct().count()
+    assert len(mix) == docs.count()
     assert all(r["size"] > 0 or not r.positions for r in mix)
     assert mixing.mixed(docs.limit(0)).count() == 0
