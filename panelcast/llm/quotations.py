@@ -1,8 +1,8 @@
 """Conversations rebuilt from messages that quote each other.
 
 Quoted lines start with one ``>`` for each level. The passages of a message, its own and the quoted
-ones, are hashed after normalising; a quoted passage belongs to the earlier message of the same
-conversation that first wrote it. The least quoted level names the message replied to.
+ones, are hashed after normalising; a quoted passage belongs to the latest earlier message of the same
+conversation that wrote it. The least quoted level names the message replied to.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from panelcast.llm.storage import checkpointed
+from panelcast.operators.as_of import latest_before
 
 MARKS = re.compile(r"(?:[ \t]*>)*")
 # The line by which mail programs introduce a quotation.
@@ -26,18 +27,26 @@ INTRODUCTION = re.compile(r"^(?:On\b.*\bwrote|Am\b.*\bschrieb.*|Le\b.*\ba écrit
 def passages(text: str | None) -> tuple[str, list[tuple[int, int]]]:
     """The text without quotations, and ``(level, hash)`` of every passage; its own have level 0.
 
-    A passage is a run of lines at one level up to a blank line. Case and white space are ignored.
+    A passage is a run of lines at one level up to a blank line. Case and white space are ignored, and so
+    is a line that introduces a quotation, if a deeper level follows it.
     """
     lines = []
     for line in (text or "").split("\n"):
         marks = MARKS.match(line).group()
         lines.append((marks.count(">"), line[len(marks):] if ">" in marks else line))
+    below = 0
+    for i in reversed(range(len(lines))):
+        level, line = lines[i]
+        if below > level and INTRODUCTION.match(line):
+            lines[i] = level, ""
+        elif line.strip():
+            below = level
     found = []
     for (level, blank), run in groupby(lines, key=lambda x: (x[0], not x[1].strip())):
-        words = " ".join(line for _, line in run if not INTRODUCTION.match(line)).lower().split()
+        words = " ".join(line for _, line in run).lower().split()
         if words and not blank:
             found.append((level, xxh64_intdigest(" ".join(words)) - (1 << 63)))
-    own = [line for level, line in lines if level == 0 and not INTRODUCTION.match(line)]
+    own = [line for level, line in lines if level == 0]
     return "\n".join(own).strip("\n"), found
 
 
@@ -58,8 +67,9 @@ def reply_order(messages: DataFrame) -> DataFrame:
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in types)
     parsed = checkpointed(messages.select(*types.names).mapInPandas(run, f"{schema}, passages array<struct<level int, hash long>>"))
     each = parsed.select("conv_id", "turn", F.explode("passages").alias("passage")).select("conv_id", "turn", "passage.*")
-    written = each.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("reply_to"))
-    quoted = each.where("level > 0").distinct().join(written, ["conv_id", "hash"]).where("reply_to < turn")
+    written = each.where("level = 0").select("conv_id", "hash", F.col("turn").alias("reply_to")).distinct()
+    quoted = (latest_before(each.where("level > 0").distinct(), written, ["conv_id", "hash"], "turn", "reply_to")
+              .where("version is not null").select("*", "version.reply_to"))
     replies = (quoted.groupBy("conv_id", "turn")
                .agg(F.min(F.struct("level", (-F.col("reply_to")).alias("back"))).alias("best"))
                .select("conv_id", "turn", (-F.col("best.back")).alias("reply_to")))

@@ -25,6 +25,13 @@ def test_replies_follow_what_they_answer(spark):
     assert [r.text for r in rows][1:4] == ["Yes, at noon.", "Too early for me.", "Good!"]
 
 
+def test_the_latest_writer_of_a_passage_is_quoted(spark):
+    said = {0: "Tea?", 1: "Yes", 2: "Milk?", 3: "On this point she wrote:", 5: "Yes", 6: "> Yes\nFine.", 7: "On Tue, b wrote:\n\n> Yes\nGood."}
+    rows = reply_order(spark.createDataFrame([(1, turn, "a", text) for turn, text in said.items()], SCHEMA)).collect()
+    assert {r.turn: r.reply_to for r in rows if r.reply_to is not None} == {6: 5, 7: 5}
+    assert {r.turn: r.text for r in rows} == said | {6: "Fine.", 7: "Good."}
+
+
 def test_long_chain(spark):
     chain = [(1, i, "a", (f"> Message {i - 1}\n" if i else "") + f"Message {i}") for i in range(21)]
     rows = reply_order(spark.createDataFrame(chain, SCHEMA)).collect()
