@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from panelcast.llm.storage import stored
 
 SEGMENTS, BITS = 4, 16
-CODE_BLOCK, QUERY_BLOCK = 1 << 17, 512
+# Codes are copied to every block of queries, so those are large too: a table of 100 million codes, a twentieth of
+# them queries, copies each code 77 times.
+CODE_BLOCK, QUERY_BLOCK = 1 << 17, 1 << 16
 
 
 def sign_code(vector: Column) -> Column:
