@@ -23,8 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that stand on many sites; ``n_chars`` follows the text."""
+    """Documents without lines that stand on many sites; ``n_chars``, if there is one, follows the text."""
     cleaned = line_dedup.without_boilerplate(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -35,21 +37,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     groups = stored(simhash.near_duplicates(docs.select(key.alias("doc_id"), "text")))
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct()
-    repeated = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key"))
-                .agg(F.count("*").alias("copies")).where("copies > 1").select("_key"))
-    rows = docs.withColumn("_key", key)
-    single = rows.join(others.union(repeated), "_key", "left_anti")
-    one_each = rows.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
-    return single.unionByName(one_each).select(*docs.columns)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key")).distinct()
+    repeated = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("key"))
+                .agg(F.count("*").alias("copies")).where("copies > 1").select("key"))
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    single = rows.join(others.union(repeated), "key", "left_anti")
+    one_each = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(one_each).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, each as often as its source's target weight asks for."""
-    key = [F.col("doc_id"), F.col("source"), mixing.word_count(F.col("text"))]
-    mix = mixing.mixed(docs.select(key[0], key[1], key[2].alias("size")))
-    mix = mix.select(F.struct("doc_id", "source", "size").alias("key"), F.explode("positions").alias("position"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.struct(key[0], key[1], key[2].alias("size")).alias("own"))
+    """Documents in training order, each as often as its source's target weight asks for.
+
+    One of the rows with equal id, source and text stands for all of them.
+    """
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    mix = mixing.mixed(docs.select(key.alias("doc_id"), "source", mixing.word_count(F.col("text")).alias("size")))
+    mix = mix.select(F.col("doc_id").alias("key"), F.explode("positions").alias("position"))
+    rows = docs.select(key.alias("own"), F.struct(*docs.columns).alias("row")).dropDuplicates(["own"])
     return rows.join(mix, F.col("own").eqNullSafe(F.col("key"))).orderBy("position").select("row.*")
 
 
