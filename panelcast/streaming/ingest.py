@@ -10,6 +10,8 @@ table does not depend on batch boundaries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +22,14 @@ from panelcast.sources import tables
 def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                  max_files_per_trigger: int | None = None,
                  processing_time: str | None = None) -> StreamingQuery:
-    """Start the ingest stream and return its query.
+    """Start the ingest stream and return its query."""
+    return start_stream(spark, source_path, checkpoint_path, max_files_per_trigger, processing_time,
+                        lambda batch: maintenance.merge_current(batch.sparkSession, table_path, batch))
+
+
+def start_stream(spark: SparkSession, source_path: str, checkpoint_path: str, max_files_per_trigger: int | None,
+                 processing_time: str | None, apply: Callable[[DataFrame], object]) -> StreamingQuery:
+    """Start a stream that hands every micro-batch of new stat lines to ``apply``.
 
     Without ``processing_time`` the stream consumes what is available and stops
     (``availableNow``); with it, it keeps running and polls the feed at that interval.
@@ -36,10 +45,7 @@ def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpo
     else:
         stream = reader.parquet(source_path)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        maintenance.merge_current(batch.sparkSession, table_path, batch)
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch)).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
