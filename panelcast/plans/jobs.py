@@ -546,6 +546,23 @@ def projection_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return studies.coverage(_kept(ranged, source_dir, "projection_intervals"))
 
 
+def quantile_projections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranges that depend on the features beside those of constant width; every test row's ranges are written out."""
+    from panelcast.models import quantiles, studies
+    run = modelling_run(spark, source_dir)
+    wanted = sorted({percent / 100 for _, *bounds in studies.LEVELS for percent in bounds})
+    model = quantiles.fit_quantiles(run.split("train"), run.scaler, wanted, run.label)
+    ranged = quantiles.quantile_intervals(run.split("test"), model, studies.LEVELS)
+    ranged = _kept(ranged.select("stat_id", "player_id", "season", "week", run.label, "level", "lower", "upper"),
+                   source_dir, "quantile_projections")
+    loss = dict(zip(model.quantiles, model.losses.tolist()))
+    losses = spark.createDataFrame([(level, loss[low / 100], loss[high / 100]) for level, low, high in studies.LEVELS],
+                                   "level double, lower_loss double, upper_loss double")
+    constant = projection_intervals(spark, source_dir).select(
+        "level", F.col("coverage").alias("constant_coverage"), (F.col("upper_offset") - F.col("lower_offset")).alias("constant_width"))
+    return losses.join(quantiles.interval_summary(ranged, run.label), "level").join(constant, "level")
+
+
 def context_feature_study(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether opponent, team and injury context improves the ridge forecast."""
     from panelcast.models import studies
