@@ -22,6 +22,8 @@ from panelcast.models.frame import Standardizer
 
 # Residuals are kept this far from zero, as a share of the label's deviation.
 SMOOTHING = 1e-3
+# Steps go this much farther than the parabola's lowest point; up to twice as far, the loss cannot rise.
+STEP = 1.8
 # Steps end when none of the losses falls by more than this share.
 TOLERANCE = 1e-5
 MOST_STEPS = 300
@@ -96,7 +98,8 @@ def fit_quantiles(train: DataFrame, scaler: Standardizer, quantiles: Sequence[fl
         if (fallen <= TOLERANCE * np.abs(losses)).all():
             break
         # Features that follow from others leave the equations singular; the shortest solution serves.
-        weights = np.stack([np.linalg.lstsq(row[1:-width].reshape(width, width), row[-width:], rcond=1e-10)[0] for row in total])
+        lowest = [np.linalg.lstsq(row[1:-width].reshape(width, width), row[-width:], rcond=1e-10)[0] for row in total]
+        weights = weights + STEP * (np.stack(lowest) - weights)
     return QuantileModel(tuple(quantiles), scaler, best, losses)
 
 
