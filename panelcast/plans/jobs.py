@@ -576,6 +576,20 @@ def context_feature_study(spark: SparkSession, source_dir: str) -> DataFrame:
     return studies.context_study(spark, rows.checkpoint(), run.roles.features, *added, statuses)
 
 
+def opponent_adjusted_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every team's receivers and its defence against receivers, rated together before each week."""
+    from panelcast.models import ratings
+    return ratings.opponent_adjusted_ratings(_receiver_lines(spark, source_dir)[0])
+
+
+def player_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each receiver scores from the season's level; levels and variances are written out."""
+    from panelcast.models import ratings
+    effects, levels = ratings.player_effects(_receiver_lines(spark, source_dir)[0])
+    _kept(levels, source_dir, "season_levels")
+    return effects
+
+
 def boosted_trees_training_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Error per split of gradient-boosted trees; the fitted model is saved for later scoring."""
     from panelcast.models import studies
