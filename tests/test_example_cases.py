@@ -25,15 +25,19 @@ def test_return_only_rows(spark, targets, kick, kept):
     assert filters.drop_return_only_rows(df).count() == (1 if kept else 0)
 
 
-def test_return_filter_without_known_columns_keeps_all(spark):
-    df = spark.createDataFrame([(1,), (2,)], "unrelated_col long")
-    assert filters.drop_return_only_rows(df).count() == 2
+def test_weeks_stay_where_the_feed_has_no_return_game(spark):
+    weeks = [("quiet", 0, 0), ("busy", 9, 104), ("unknown", None, None)]
+    df = spark.createDataFrame(weeks, "player_name string, targets int, receiving_yards int")
+    assert rows(filters.drop_return_only_rows(df)) == sorted(weeks)
 
 
-def test_receiver_view_drops_unlisted_columns(spark):
+def test_receiver_view_has_one_order_of_columns(spark):
     from panelcast.plans.exports import receiver_view
-    df = spark.createDataFrame([("A", 5, 300)], "player_id string, targets long, passing_yards long")
-    assert receiver_view(df).columns == ["player_id", "targets"]
+    df = spark.createDataFrame([(0.21, 8, "CHI", 1, "Oak", 2021)],
+                               "target_share double, week int, team string, carries_inside_5 int, player_name string, season int")
+    view = receiver_view(df)
+    assert view.columns == ["player_name", "season", "week", "team", "target_share"]
+    assert view.first() == ("Oak", 2021, 8, "CHI", 0.21)
 
 
 def test_long_receiving_names_become_short_and_keep_their_values(spark):

@@ -71,8 +71,13 @@ def test_network_meets_the_mean_predictor_bound(spark, folder, run):
     mean_y = run.split("train").agg(F.avg(naming.LABEL)).first()[0]
     base = run.split("test").agg(F.sqrt(F.avg((F.col(naming.LABEL) - F.lit(mean_y)) ** 2))).first()[0]
     assert m["mae"] <= m["rmse"] <= 1.05 * base
-    assert jobs.mlp_fit(spark, folder).count() > 0
-    assert jobs.permutation_importance(spark, folder).count() == 15
+    history = jobs.mlp_fit(spark, folder).orderBy("epoch").collect()
+    scores = [r["holdout_r2"] for r in history]
+    assert [r["best_holdout_r2"] for r in history] == [max(scores[:i + 1]) for i in range(len(scores))] and scores[-1] > scores[0]
+    ranked = jobs.permutation_importance(spark, folder).orderBy("rank").collect()
+    means = [r["importance_mean"] for r in ranked]
+    assert len(ranked) == 15 and means == sorted(means, reverse=True) and means[0] > 0
+    assert {r["feature"] for r in ranked} <= set(run.roles.features)
 
 
 def test_sample_size(spark, folder, run):
