@@ -21,7 +21,7 @@ from panelcast.functions import naming, scoring
 from panelcast.models import frame, importance, metrics, projection
 from panelcast.models.pipeline import ModellingRun
 from panelcast.operators import context, current, enrich, filters, history
-from panelcast.plans import dataset, exports
+from panelcast.plans import audit, dataset, exports
 from panelcast.session import HOT_ROWS_CONF, NETWORK_SHARDS_CONF, hot_rows, work_dir
 from panelcast.sources import csv_sink, schema_check, snapshots, tables
 
@@ -150,6 +150,17 @@ def distinct_player_positions(spark: SparkSession, source_dir: str) -> DataFrame
     return enrich.distinct_player_positions(tables.read_table(spark, source_dir, tables.PLAYERS))
 
 
+def stat_line_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines of each season the dataset build would lose, misplace or leave without context.
+
+    Every such line is written out with its findings.
+    """
+    lines = _current(spark, source_dir)
+    found = audit.line_findings(lines, tables.read_table(spark, source_dir, tables.PLAYERS),
+                                tables.read_table(spark, source_dir, tables.SCHEDULES), RECEIVER)
+    return audit.finding_shares(_kept(found, source_dir, "stat_line_findings"), lines)
+
+
 # ---------------------------------------------------------------- labels and history
 
 def _receiver_lines(spark, source_dir) -> tuple[DataFrame, list]:
@@ -590,6 +601,20 @@ def player_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     return effects
 
 
+def games_until_missed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many more games each receiver is expected to play before missing one; the fitted terms are written out."""
+    from panelcast.models import survival
+    schedules = tables.with_stored_order(tables.read_table(spark, source_dir, tables.SCHEDULES))
+    games = enrich.schedule_dedupe(schedules, columns=("game_id", "season", "week", "home_team", "away_team", "home_score"))
+    spells = survival.appearance_spells(_receiver_lines(spark, source_dir)[0], _current(spark, source_dir), games)
+    reports = injury_report_features(spark, source_dir).select("stat_id", "report_status")
+    spells = _kept(spells.join(reports, "stat_id"), source_dir, "appearance_spells")
+    model = survival.fit_weibull(spells)
+    if model:
+        _kept(model.table(spark), source_dir, "missed_game_terms")
+    return survival.games_until_missed(spells, model)
+
+
 def boosted_trees_training_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Error per split of gradient-boosted trees; the fitted model is saved for later scoring."""
     from panelcast.models import studies
@@ -600,14 +625,26 @@ def boosted_trees_training_run(spark: SparkSession, source_dir: str) -> DataFram
     return metrics.regression_metrics(model.transform(rows), naming.LABEL, "prediction")
 
 
+def _new_season(spark, source_dir) -> DataFrame:
+    """The modelling build of the evaluation season, from that season's rows alone."""
+    return dataset.training_dataset(spark, source_dir, snapshot_dir(spark, source_dir), exports.EVAL_SEASONS, RECEIVER,
+                                    None, with_opportunity=True, hot_rows=hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
+
+
+def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the features of the 2025 season have moved from those of the training seasons."""
+    from panelcast.models import drift
+    run = modelling_run(spark, source_dir)
+    training = frame.time_split(run.data).where("split = 'train'")
+    return drift.feature_drift(training, _new_season(spark, source_dir), run.roles.features)
+
+
 def saved_network_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 2025 season scored by the neural regressor as saved, from that season's rows alone."""
     from panelcast.models import mlp
     path = new_output(spark, source_dir, "network")
     mlp.save_network(modelling_run(spark, source_dir).network, spark, path)
-    rows = dataset.training_dataset(spark, source_dir, snapshot_dir(spark, source_dir), exports.EVAL_SEASONS, RECEIVER,
-                                    None, with_opportunity=True, hot_rows=hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
-    return frame.complete_cases(rows).select(
+    return frame.complete_cases(_new_season(spark, source_dir)).select(
         "stat_id", "player_id", "season", "week", naming.LABEL,
         mlp.load_network(spark, path).prediction().alias("prediction"))
 

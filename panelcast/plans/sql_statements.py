@@ -160,7 +160,26 @@ SELECT c.stat_id, c.player_id, c.season, c.week, v.position AS roster_position,
 FROM cur c LEFT JOIN starts s ON c.game_id = s.game_id
 ASOF LEFT JOIN versions v ON c.player_id = v.gsis_id AND s.kickoff > v.updated_at"""
 
+STAT_LINE_AUDIT_SQL = "WITH" + CURRENT + """,
+repeated AS (SELECT player_id, season, week FROM cur GROUP BY ALL HAVING count(*) > 1),
+found AS (
+  SELECT season, unnest([
+    CASE WHEN player_id NOT IN (SELECT gsis_id FROM players) THEN 'unknown_player' END,
+    CASE WHEN game_id NOT IN (SELECT game_id FROM schedules) THEN 'unknown_game'
+         WHEN NOT EXISTS (SELECT 1 FROM schedules s WHERE s.game_id = cur.game_id AND cur.team IN (s.home_team, s.away_team))
+         THEN 'wrong_team' END,
+    CASE WHEN (player_id, season, week) IN (SELECT (player_id, season, week) FROM repeated) THEN 'repeated_week' END,
+    CASE WHEN position IS NULL THEN 'no_position' END,
+    CASE WHEN position <> 'WR' AND upper(trim(position)) = 'WR' THEN 'untidy_receiver' END,
+    CASE WHEN receptions IS NULL OR receiving_yards IS NULL OR receiving_tds IS NULL THEN 'no_points' END,
+    CASE WHEN receptions > targets THEN 'catches_above_targets' END]) AS finding
+  FROM cur),
+totals AS (SELECT season, count(*) AS total FROM cur GROUP BY season)
+SELECT season, finding, count(*) AS lines, count(*) / any_value(total) AS share
+FROM found JOIN totals USING (season) WHERE finding IS NOT NULL GROUP BY season, finding"""
+
 BY_QUERY = {
+    "stat_line_audit": STAT_LINE_AUDIT_SQL,
     "player_facts_at_kickoff": PLAYER_FACTS_AT_KICKOFF_SQL,
     "current_stat_lines": CURRENT_STAT_LINES_SQL,
     "normalize_receiving_columns": NORMALIZE_RECEIVING_COLUMNS_SQL,
