@@ -24,8 +24,8 @@ SELECT * EXCLUDE (_rn) FROM (
 """
 
 
-def current_rows(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
-    """One row per ``key``: the row with the highest ``version`` (ties are exact copies)."""
+def current_rows(df: DataFrame, key: str | list[str] = KEY, version: str = VERSION) -> DataFrame:
+    """One row per ``key`` (a column or several): the row with the highest ``version`` (ties are exact copies)."""
     w = Window.partitionBy(key).orderBy(F.col(version).desc())
     return df.withColumn("_version_rank", F.row_number().over(w)) \
              .filter(F.col("_version_rank") == 1).drop("_version_rank")

@@ -548,6 +548,19 @@ def ridge_projection_backtest(spark: SparkSession, source_dir: str) -> DataFrame
     return studies.backtest(_kept(replayed, source_dir, "replayed_projections"))
 
 
+def walk_forward_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecasts of 2024 refitted before every week on what was loaded by then, scored; each one is written out."""
+    from panelcast.models import walk_forward
+    season = projection.TARGET_SEASON
+    schedules = tables.with_stored_order(tables.read_table(spark, source_dir, tables.SCHEDULES))
+    games = enrich.schedule_dedupe(schedules, columns=("game_id", "season", "week", "gameday", "gametime"))
+    panel = walk_forward.known_panel(_stats(spark, source_dir), walk_forward.cutoffs(games, season), season, RECEIVER,
+                                     hot_rows(spark, dataset.DEFAULT_HOT_ROWS))
+    found = walk_forward.forecasts(_kept(panel, source_dir, "known_panels"))
+    scored = walk_forward.scored_forecasts(found, _receiver_lines(spark, source_dir)[0], season)
+    return walk_forward.weekly_errors(_kept(scored, source_dir, "walk_forward_forecasts"))
+
+
 def projection_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranges around the ridge forecasts, calibrated on validation rows, and their coverage of test rows."""
     from panelcast.models import studies
