@@ -59,3 +59,11 @@ def test_every_line_of_the_week_is_scored(spark):
                                   "stat_id long, player_id string, season int, week int, ppr_points double")
     errors = walk_forward.weekly_errors(walk_forward.scored_forecasts(forecasts, lines, SEASON)).collect()
     assert [tuple(r) for r in errors] == [(SEASON, 1, 7, 2, 10.0, 10.5, 1.5, pytest.approx(2.5 ** 0.5))]
+
+
+def test_rows_that_no_delivery_changes_are_built_once(spark, stats):
+    weeks = spark.createDataFrame([(w, CUTOFF + datetime.timedelta(weeks=w - WEEK)) for w in range(2, 19)], "target_week int, cutoff timestamp")
+    panel = walk_forward.known_panel(stats, weeks, SEASON, "WR", None)
+    old = panel.where(F.col("season") < SEASON - 1)
+    assert old.count() == old.select("stat_id").distinct().count() > 0
+    assert old.where(F.size("target_weeks") == 17).count() == old.count()
