@@ -17,11 +17,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from panelcast.functions import naming
 from panelcast.plans import dataset, maintenance
 from panelcast.sources import tables
 from panelcast.streaming.ingest import start_stream
 
 
+def line_inputs(lines: DataFrame) -> DataFrame:
+    """What a panel needs of stat lines; the rest would be written and shuffled with every batch."""
+    return dataset.panel_inputs(lines, "revision", "position", *(old for old, _ in naming.RECEIVING_RENAMES),
+                                *naming.OFFENCE_COLUMNS, *naming.RETURN_COLUMNS)
+
+
 def panel_rows(lines: DataFrame, position: str = "WR", hot_rows: int | None = dataset.DEFAULT_HOT_ROWS) -> DataFrame:
     """The labelled panel of some players' stat lines, without game context or a minimum of games."""
     return dataset.build_dataset(dataset.Sources(lines), position, None, hot_rows)[0]
@@ -40,7 +47,7 @@ def start_live_panel(spark: SparkSession, source_path: str, panel_path: str, pos
         maintenance.write_dataset(build(spark.read.parquet(source_path).limit(0)), f"{panel_path}/panel")
     return start_stream(spark, source_path, f"{panel_path}/progress", max_files_per_trigger, processing_time,
                         lambda batch: maintenance.rebuild_players(batch.sparkSession, f"{panel_path}/panel",
-                                                                  f"{panel_path}/current_stat_lines", batch, build))
+                                                                  f"{panel_path}/current_stat_lines", line_inputs(batch), build))
 
 
 def read_panel(spark: SparkSession, panel_path: str) -> DataFrame:

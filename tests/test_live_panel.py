@@ -52,3 +52,11 @@ def test_updates_read_near_keys_only(spark, scratch):
     near = stored.where(maintenance.near_keys(batch))
     assert rows(near.join(batch, "stat_id", "left_semi"), "stat_id") == [(17,), (18,), (4000,), (9999,)]
     assert near.count() == 4 and stored.where(maintenance.near_keys(batch.limit(0))).count() == 0
+
+
+def test_remembers_only_what_the_panel_needs(spark, scratch, data_root):
+    feed = tables.table_path(os.path.join(data_root, "sf0.001"), tables.PLAYER_STATS)
+    live_panel.start_live_panel(spark, feed, f"{scratch}/panel").awaitTermination()
+    kept = set(spark.read.parquet(f"{scratch}/panel/current_stat_lines").columns)
+    assert {"stat_id", "revision", "position", "receptions", "punt_return_yards"} <= kept
+    assert not kept & {"headshot_url", "passing_yards", "rushing_epa"}
