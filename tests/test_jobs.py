@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions import naming
+from panelcast.operators import sequence
 from panelcast.plans import dataset, jobs
+from panelcast.session import HOT_ROWS_CONF
 from tests.conftest import rows
 
 
@@ -115,3 +117,15 @@ def test_session_sets_the_hot_player_threshold(spark, folder):
         assert rows(jobs.training_dataset(spark, folder)) == rows(plain)
     finally:
         spark.conf.unset(HOT_ROWS_CONF)
+
+
+@pytest.mark.parametrize("name, most", [("momentum", 5)])
+def test_history_jobs_split_long_players_once_with_few_columns(spark, data_root, monkeypatch, name, most):
+    split, seen = sequence.split_by_keys, []
+    monkeypatch.setattr(sequence, "split_by_keys", lambda df, *rest: seen.append(len(df.columns)) or split(df, *rest))
+    spark.conf.set(HOT_ROWS_CONF, "60")
+    try:
+        getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
+    assert len(seen) == 1 and seen[0] <= most

@@ -88,3 +88,16 @@ def test_thousands_of_hot_pairs(spark):
     keys = [tuple(r) for r in pairs.limit(5000).collect()]
     cool, hot = sequence.split_by_keys(pairs, ("position", "player_id"), keys)
     assert (cool.count(), hot.count()) == (1000, 5000)
+
+
+def test_split_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        computed.add(1)
+        return x
+
+    df = spark.range(40).select(F.udf(counted, "long")("id").alias("stat_id"), (F.col("id") % 2).alias("player_id"))
+    cool, hot = sequence.split_by_keys(df, "player_id", [(1,)])
+    assert (cool.count(), hot.count(), hot.agg(F.sum("stat_id")).first()[0]) == (20, 20, 400)
+    assert computed.value == 40
