@@ -120,7 +120,7 @@ def test_session_sets_the_hot_player_threshold(spark, folder):
 
 
 @pytest.mark.parametrize("name, most", [("momentum", 5), ("lag_features", 13), ("rolling_features", 11), ("next_game_label", 5),
-                                        ("labelled_rows", 5)])
+                                        ("labelled_rows", 5), ("min_games_gate", 5)])
 def test_history_jobs_split_long_players_once_with_few_columns(spark, data_root, monkeypatch, name, most):
     split, seen = sequence.split_by_keys, []
     monkeypatch.setattr(sequence, "split_by_keys", lambda df, *rest: seen.append(len(df.columns)) or split(df, *rest))
