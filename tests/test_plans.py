@@ -5,8 +5,9 @@ import re
 
 import pytest
 
-from panelcast.plans import dataset
+from panelcast.operators import sequence
 from panelcast.operators.current import current_stat_lines
+from panelcast.plans import dataset
 from panelcast.sources import tables
 
 
@@ -43,3 +44,13 @@ def test_column_pruning_reaches_the_scan(spark, folder, capsys):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "headshot_url" not in schema and "passing_yards" not in schema
 
+
+
+def test_long_players_are_split_with_the_panels_columns_only(spark, data_root, monkeypatch):
+    split, seen = sequence.split_by_keys, []
+    monkeypatch.setattr(sequence, "split_by_keys", lambda df, *rest: seen.append(set(df.columns)) or split(df, *rest))
+    stats = tables.read_table(spark, f"{data_root}/sf0.001", tables.PLAYER_STATS)
+    dataset.build_dataset(dataset.Sources(stats), min_games=None, hot_rows=20)
+    dataset.build_all_positions(dataset.Sources(stats), hot_rows=20)
+    assert len(seen) == 2
+    assert all("ppr_points" in columns and not columns & {"headshot_url", "passing_yards", "revision"} for columns in seen)
