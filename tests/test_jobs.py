@@ -1,6 +1,7 @@
 """Laws of the named jobs on the sf0.01 tables."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +131,10 @@ def test_history_jobs_split_long_players_once_with_few_columns(spark, data_root,
     finally:
         spark.conf.unset(HOT_ROWS_CONF)
     assert len(seen) == 1 and seen[0] <= most
+
+
+@pytest.mark.parametrize("name, most", [("lag_features", 15)])
+def test_versions_are_compared_without_columns_that_only_choose_lines(spark, data_root, capsys, name, most):
+    getattr(jobs, name)(spark, f"{data_root}/sf0.001").explain(mode="formatted")
+    moved = re.findall(r"Input \[(\d+)\]: .*\nArguments: hashpartitioning\(stat_id", capsys.readouterr().out)
+    assert moved and max(map(int, moved)) <= most

@@ -1,5 +1,7 @@
 """Edge cases of the panel semantics that the example cases do not reach."""
 
+from pyspark.sql import functions as F
+
 from panelcast.models import frame, projection
 from panelcast.operators import enrich, history
 from panelcast.plans import dataset
@@ -134,3 +136,15 @@ def test_future_games_do_not_leak_into_features(spark):
         assert all(a[week][c] == b[week][c] for c in feats)
     assert a[5]["next_week_ppr_points"] != b[5]["next_week_ppr_points"]
     assert all(a[w]["next_week_ppr_points"] == b[w]["next_week_ppr_points"] for w in range(1, 5))
+
+
+def test_unwanted_versions_still_outdate_wanted_ones(spark):
+    from panelcast.operators.current import current_rows, current_rows_where
+    lines = spark.createDataFrame(
+        [(1, 1, "WR", 5), (1, 2, "TE", 6), (2, 1, "TE", 1), (2, 2, "WR", 2), (3, 1, "WR", None), (3, 1, "WR", None), (4, 1, None, 9),
+         (5, 2, "WR", 7), (5, 1, None, 8), (None, 1, "WR", 3)], "stat_id long, revision int, position string, targets int")
+    wanted = F.col("position") == "WR"
+    found = current_rows_where(lines, wanted)
+    assert found.columns == lines.columns
+    assert rows(found) == rows(current_rows(lines).where(wanted))
+    assert rows(found, "stat_id", "targets") == [(2, 2), (3, None), (5, 7), (None, 3)]
