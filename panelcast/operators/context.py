@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import naming
+from panelcast.llm.storage import checkpointed
 from panelcast.operators.as_of import latest_before
 from panelcast.operators.enrich import broadcast_if_bounded
 
@@ -23,6 +24,7 @@ def trailing_form(weekly: DataFrame, team: str, totals: Sequence[str], prefix: s
     ``weekly`` has one row per team, season and week. A week whose first total is null has no
     values, so it is stepped over, but it still gets the means of the weeks before it.
     """
+    weekly = checkpointed(weekly)  # a few rows for each team and season, read twice
     order = Window.partitionBy(team).orderBy("season", "week")
     names = [f"{prefix}{t}_rolling_{k}" for t in totals for k in weeks]
     until_now = [F.avg(t).over(order.rowsBetween(1 - k, 0)) for t in totals for k in weeks]

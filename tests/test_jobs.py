@@ -138,3 +138,15 @@ def test_versions_are_compared_without_columns_that_only_choose_lines(spark, dat
     getattr(jobs, name)(spark, f"{data_root}/sf0.001").explain(mode="formatted")
     moved = re.findall(r"Input \[(\d+)\]: .*\nArguments: hashpartitioning\(stat_id", capsys.readouterr().out)
     assert moved and max(map(int, moved)) <= most
+
+
+def test_the_context_study_works_out_receiver_lines_once(spark, folder, run, monkeypatch):
+    lines, studied, seen = jobs._receiver_lines, {}, []
+    monkeypatch.setattr(jobs, "_receiver_lines", lambda *args: seen.append(args) or lines(*args))
+    monkeypatch.setattr("panelcast.models.studies.context_study", lambda _, rows, *rest: studied.update(rows=rows))
+    jobs.context_feature_study(spark, folder)
+    assert len(seen) == 1
+    apart = jobs.opponent_context(spark, folder).join(jobs.team_offense_context(spark, folder).drop("player_id", "season", "week"), "stat_id")
+    apart = apart.join(jobs.injury_report_features(spark, folder).select("stat_id", "report_status", "practice_status"), "stat_id")
+    added = ["stat_id", *(c for c in apart.columns if c.startswith(("opponent_ppr", "team_"))), "report_status", "practice_status"]
+    assert rows(studied["rows"], *added) == rows(apart.join(run.frame.select("stat_id"), "stat_id"), *added)
