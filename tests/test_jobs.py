@@ -133,7 +133,7 @@ def test_history_jobs_split_long_players_once_with_few_columns(spark, data_root,
     assert len(seen) == 1 and seen[0] <= most
 
 
-@pytest.mark.parametrize("name, most", [("lag_features", 15), ("rolling_features", 13), ("labelled_rows", 7)])
+@pytest.mark.parametrize("name, most", [("lag_features", 15), ("rolling_features", 13), ("next_game_label", 7), ("labelled_rows", 7)])
 def test_versions_are_compared_without_columns_that_only_choose_lines(spark, data_root, capsys, name, most):
     getattr(jobs, name)(spark, f"{data_root}/sf0.001").explain(mode="formatted")
     moved = re.findall(r"Input \[(\d+)\]: .*\nArguments: hashpartitioning\(stat_id", capsys.readouterr().out)
