@@ -1,7 +1,10 @@
 import math
 import random
+import re
 from collections import Counter
 
+import pyarrow as pa
+
 from panelcast.llm import quality
 from tests.llm.odd_documents import documents
 
@@ -73,3 +76,25 @@ def test_documents_without_any_trusted_text_have_no_limit(spark, scratch):
     assert len(found) == documents(spark).count()
     assert all(r.limit == math.inf and r.keep == (r.perplexity is not None) for r in found)
     assert sum(r.keep for r in found) == sum(bool(r.text and r.text.strip()) for r in documents(spark).collect())
+
+
+def test_pairs_are_kept_in_parts_of_like_size(spark):
+    texts = [" ".join(f"w{i * j % 97}" for j in range(1, 40)) for i in range(1, 60)]
+    pairs = {pair for text in texts for pair in zip(["", *text.split()], [*text.split(), ""])}
+    model = quality.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    found = [{(r.before, r.word) for r in part.collect()} for part in model.pairs]
+    assert sum(map(len, found)) == len(set().union(*found)) == len(pairs)
+    assert max(map(len, found)) < len(pairs) / 4
+
+
+def test_words_are_the_same_however_texts_are_sliced(monkeypatch):
+    texts = ["", "a bb  a", None, " \t", "bb", "\x0bé a\x00 \n", "x" * 300, "a", "ab ba", ""]
+    for size in (1, 7, 1 << 18):
+        monkeypatch.setattr(quality, "SLICE", size)
+        found = [(int(r), int(w)) for rows, _, words in quality.text_words(pa.array(texts)) for r, w in zip(rows, words)]
+        split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
+        wanted = [(i, word) for i, words in enumerate(split) if words for word in [*words, ""]]
+        assert [r for r, _ in found] == [r for r, _ in wanted]
+        names = {w: h for (_, h), (_, w) in zip(found, wanted)}
+        assert names[""] == 0 and len(set(names.values())) == len(names)
+        assert [h for _, h in found] == [names[w] for _, w in wanted]
